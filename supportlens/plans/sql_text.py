@@ -88,3 +88,26 @@ def curated() -> str:
         f"FROM raw_messages r LEFT JOIN {brands()} b ON r.author_id = b.author_id "
         f"WHERE {is_true('r.inbound')})"
     )
+
+
+def keyword_scores(source: str, text_col: str, keep: str) -> str:
+    """Long-form seed-term scores: `keep` columns, category, label_order, score, for non-empty text."""
+    return (
+        f"(SELECT {keep}, c.category, c.label_order, "
+        f"CASE WHEN len(c.seed_terms) = 0 THEN 0.5 ELSE "
+        f"CAST(len(list_filter({tokens('m.' + text_col)}, lambda t: list_contains(c.seed_terms, t))) AS DOUBLE) END "
+        f"AS score FROM {source} m CROSS JOIN category_terms c WHERE coalesce(m.{text_col} <> '', false))"
+    )
+
+
+def keyword_category(text: str) -> str:
+    """Scalar subquery: best seed-term category of `text`, 'unknown' when null or empty."""
+    score = (
+        f"CASE WHEN len(c.seed_terms) = 0 THEN 0.5 ELSE "
+        f"len(list_filter({tokens(text)}, lambda t: list_contains(c.seed_terms, t))) END"
+    )
+    return (
+        f"(CASE WHEN coalesce({text} <> '', false) THEN "
+        f"(SELECT c.category FROM category_terms c ORDER BY {score} DESC, c.label_order LIMIT 1) "
+        f"ELSE 'unknown' END)"
+    )

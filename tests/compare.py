@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -28,6 +29,8 @@ def _norm_value(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
