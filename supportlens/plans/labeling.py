@@ -6,7 +6,7 @@ not available offline; it scores each candidate by counting its seed words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supportlens.functions import scores as SC
@@ -179,8 +179,6 @@ def category_mix_by_author_type(spark: SparkSession, tables_dir: str) -> DataFra
         .groupBy("is_brand", "category")
         .agg(F.count(F.lit(1)).alias("n_messages"))
     )
-    from pyspark.sql import Window
-
     per_type = Window.partitionBy("is_brand")
     return counts.select(
         "is_brand", "category", "n_messages", (F.col("n_messages") / F.sum("n_messages").over(per_type)).alias("share")
