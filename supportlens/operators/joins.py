@@ -33,9 +33,44 @@ def attach_by_key(
     """
     per_key = materialize(per_key)
     small = per_key.count() <= broadcast_rows
+    return _join(rows, per_key, key, how, null_safe, small)
+
+
+def _join(rows: DataFrame, per_key: DataFrame, key: str, how: str, null_safe: bool, broadcast: bool) -> DataFrame:
     right_key = "__key"
     right = per_key.withColumnRenamed(key, right_key)
-    if small:
+    if broadcast:
         right = F.broadcast(right)
     cond = rows[key].eqNullSafe(right[right_key]) if null_safe else rows[key] == right[right_key]
     return rows.join(right, cond, how).drop(right_key)
+
+
+# Most keys treated as hot in `attach_splitting_hot_keys`; they are broadcast.
+MAX_HOT_KEYS = 100_000
+
+
+def attach_splitting_hot_keys(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    weight: str,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Inner-join `per_key` (unique in `key`) onto `rows`, splitting out hot keys.
+
+    `weight` estimates how many rows each key has. Keys holding at least
+    1/`max_hot` of the total weight are hot: there are at most `max_hot` of
+    them, so they are broadcast and joined where the rows lie. Every other key
+    holds less than 1/`max_hot` of the rows, so the shuffle join of the rest
+    has no hot partition.
+    """
+    per_key = materialize(per_key)
+    total = per_key.agg(F.sum(weight)).first()[0] or 0
+    cut = total / max_hot
+    hot = per_key.where(F.col(weight) >= cut)
+    cold = per_key.where(F.col(weight) < cut)
+    value_cols = [c for c in per_key.columns if c != key]
+    tagged = _join(rows, hot.withColumn("__hot", F.lit(True)), key, "left", False, True)
+    hot_rows = tagged.where(F.col("__hot")).drop("__hot")
+    cold_rows = _join(tagged.where(F.col("__hot").isNull()).drop("__hot", *value_cols), cold, key, "inner", False, False)
+    return hot_rows.unionByName(cold_rows)
