@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from supportlens.operators import curation as C
 from supportlens.operators import labeling as L
 from supportlens.operators import model as M
-from supportlens.plans.training import score_requests
+from supportlens.plans import sql_text as S
+from supportlens.plans.training import VALID_REQUESTS_SQL, naive_bayes_scores_sql, score_requests
 from supportlens.sources.csv_export import land_csv_export
 from supportlens.sources.files import write_table
 from supportlens.sources.landing import land
@@ -93,3 +94,13 @@ def raw_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/model", read_table(spark, tables_dir, PREDICT_REQUESTS), f"{root}/scored", f"{root}/rejected"
     )
     return scored.select("request_id", "label", "confidence")
+
+
+_KEYWORD_LABELED_SQL = f"""
+(SELECT TRY_CAST(message_id AS BIGINT) AS message_id, clean_text, {S.keyword_category('clean_text')} AS category
+ FROM {S.curated()})
+"""
+
+RAW_TO_PREDICTIONS_SQL = naive_bayes_scores_sql(
+    f"({VALID_REQUESTS_SQL})", "request_id", S.clean("text"), labeled=_KEYWORD_LABELED_SQL
+)

@@ -44,11 +44,15 @@ def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.label_dictionary(_labeled(spark, tables_dir))
 
 
-_DICTIONARY_SQL = """
+def _dictionary_sql(labeled: str = "labeled_texts") -> str:
+    return f"""
 SELECT category, CAST(row_number() OVER (ORDER BY first_id, category) - 1 AS INTEGER) AS label
-FROM (SELECT category, min(message_id) AS first_id FROM labeled_texts GROUP BY category)
+FROM (SELECT category, min(message_id) AS first_id FROM {labeled} GROUP BY category)
 """
 
+
+_DICTIONARY_SQL = _dictionary_sql()
+
 LABEL_DICTIONARY_SQL = _DICTIONARY_SQL
 
 
@@ -142,14 +146,15 @@ def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.naive_bayes_table(_labeled(spark, tables_dir))
 
 
-_NB_TABLE_SQL = f"""
-WITH w AS (SELECT category, unnest({S.tokens('clean_text')}) AS term FROM labeled_texts),
+def _nb_table_sql(labeled: str = "labeled_texts") -> str:
+    return f"""
+WITH w AS (SELECT category, unnest({S.tokens('clean_text')}) AS term FROM {labeled}),
      pc AS (SELECT category, term, count(*) AS count_cw FROM w GROUP BY ALL),
-     cs AS (SELECT category, count(*) AS docs_c FROM labeled_texts GROUP BY ALL),
+     cs AS (SELECT category, count(*) AS docs_c FROM {labeled} GROUP BY ALL),
      tc AS (SELECT category, sum(count_cw) AS tokens_c FROM pc GROUP BY ALL),
      v AS (SELECT DISTINCT term FROM pc),
      k AS (SELECT count(*) AS k FROM cs),
-     n AS (SELECT count(*) AS docs FROM labeled_texts),
+     n AS (SELECT count(*) AS docs FROM {labeled}),
      nv AS (SELECT count(*) AS nv FROM v)
 SELECT cs.category, v.term, ln((docs_c + 1.0) / (docs + k)) AS log_prior,
        ln((coalesce(count_cw, 0) + 1.0) / (coalesce(tokens_c, 0) + nv)) AS log_likelihood
@@ -158,6 +163,9 @@ LEFT JOIN pc ON pc.category = cs.category AND pc.term = v.term
 LEFT JOIN tc ON tc.category = cs.category
 """
 
+
+_NB_TABLE_SQL = _nb_table_sql()
+
 NAIVE_BAYES_PARAMETERS_SQL = _NB_TABLE_SQL
 
 
@@ -177,31 +185,38 @@ def naive_bayes_predict_requests(spark: SparkSession, tables_dir: str) -> DataFr
     return scored.select("request_id", "label", "confidence")
 
 
-_VALID_REQUESTS_SQL = """
+VALID_REQUESTS_SQL = """
 SELECT request_id, json_extract_string(payload, '$.text') AS text FROM predict_requests
 WHERE CASE WHEN coalesce(json_valid(payload), false)
            THEN json_type(payload) = 'OBJECT' AND coalesce(json_type(payload, '$.text') = 'VARCHAR', false)
            ELSE false END
 """
 
-NAIVE_BAYES_PREDICT_REQUESTS_SQL = f"""
-WITH nb AS ({_NB_TABLE_SQL}),
-     d AS ({_DICTIONARY_SQL}),
-     r AS ({_VALID_REQUESTS_SQL}),
-     rt AS (SELECT request_id, unnest({S.tokens(S.clean('text'))}) AS term FROM r),
+def naive_bayes_scores_sql(source: str, id_col: str, text_expr: str, labeled: str = "labeled_texts") -> str:
+    """(id, label, confidence) of naive Bayes trained on `labeled`, scoring `text_expr` of `source`."""
+    return f"""
+WITH nb AS ({_nb_table_sql(labeled)}),
+     d AS ({_dictionary_sql(labeled)}),
+     r AS (SELECT {id_col} AS rid, {text_expr} AS t FROM {source}),
+     rt AS (SELECT rid, unnest({S.tokens('t')}) AS term FROM r),
      priors AS (SELECT DISTINCT category, log_prior FROM nb),
-     ll AS (SELECT rt.request_id, nb.category, sum(nb.log_likelihood) AS s
+     ll AS (SELECT rt.rid, nb.category, sum(nb.log_likelihood) AS s
             FROM rt JOIN nb ON rt.term = nb.term GROUP BY ALL),
-     sc AS (SELECT r.request_id, p.category, d.label, p.log_prior + coalesce(ll.s, 0) AS score
+     sc AS (SELECT r.rid, p.category, d.label, p.log_prior + coalesce(ll.s, 0) AS score
             FROM r CROSS JOIN priors p JOIN d ON d.category = p.category
-            LEFT JOIN ll ON ll.request_id = r.request_id AND ll.category = p.category),
-     pr AS (SELECT *, exp(score - max(score) OVER (PARTITION BY request_id)) AS e FROM sc)
-SELECT request_id, arg_min(category, label) FILTER (WHERE e = 1.0) AS label,
+            LEFT JOIN ll ON ll.rid = r.rid AND ll.category = p.category),
+     pr AS (SELECT *, exp(score - max(score) OVER (PARTITION BY rid)) AS e FROM sc)
+SELECT rid AS {id_col}, arg_min(category, label) FILTER (WHERE e = 1.0) AS label,
        round_even(1.0 / sum(e), 3) AS confidence
-FROM pr GROUP BY request_id
+FROM pr GROUP BY rid
 """
 
 
+_REQUEST_SCORES_SQL = naive_bayes_scores_sql(f"({VALID_REQUESTS_SQL})", "request_id", S.clean("text"))
+
+NAIVE_BAYES_PREDICT_REQUESTS_SQL = _REQUEST_SCORES_SQL
+
+
 def train_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the category model; one row per class with its id and training rows."""
     labeled = _labeled(spark, tables_dir)
@@ -284,6 +299,20 @@ def predict_curated_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(scored.select("message_id", "label", "confidence"), scratch_path(spark, "scored_messages"))
 
 
+MODEL_SAVE_LOAD_ROUNDTRIP_SQL = f"""
+SELECT request_id, label AS label_before, confidence AS confidence_before, label AS label_after,
+       confidence AS confidence_after
+FROM ({_REQUEST_SCORES_SQL})
+"""
+
+PREDICT_CURATED_MESSAGES_SQL = f"""
+SELECT c.message_id, p.label, p.confidence
+FROM {S.curated()} c
+JOIN ({naive_bayes_scores_sql(f"(SELECT DISTINCT coalesce(clean_text, '') AS t FROM {S.curated()})", "t", "t")}) p
+  ON p.t = coalesce(c.clean_text, '')
+"""
+
+
 def score_requests(model: PipelineModel, requests: DataFrame, rejected_path: str | None = None) -> DataFrame:
     """Valid requests scored as (request_id, label, confidence, response); rejected ones,
     with their reason, are written to `rejected_path` when given."""
@@ -305,6 +334,12 @@ def predict_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_requests(model, requests, scratch_path(spark, "rejected_requests"))
 
 
+PREDICT_REQUESTS_BATCH_SQL = f"""
+SELECT request_id, label, confidence, json_object('label', label, 'confidence', confidence)::VARCHAR AS response
+FROM ({_REQUEST_SCORES_SQL})
+"""
+
+
 def prediction_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per predicted label and their mean rounded confidence."""
     scored = M.predict(_model(spark, tables_dir), _valid_requests(spark, tables_dir), "text")
@@ -313,6 +348,11 @@ def prediction_label_distribution(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+PREDICTION_LABEL_DISTRIBUTION_SQL = f"""
+SELECT label, count(*) AS n_requests, avg(confidence) AS mean_confidence FROM ({_REQUEST_SCORES_SQL}) GROUP BY label
+"""
+
+
 def keyword_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests by seed-term category of their cleaned text against the model's label."""
     candidates = L.load_candidates(read_table(spark, tables_dir, CATEGORY_TERMS))
@@ -321,3 +361,10 @@ def keyword_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.groupBy(keyword.alias("keyword_category"), F.col("label").alias("model_label")).agg(
         F.count(F.lit(1)).alias("n_requests")
     )
+
+
+KEYWORD_MODEL_AGREEMENT_SQL = f"""
+SELECT {S.keyword_category(S.clean('r.text'))} AS keyword_category, p.label AS model_label, count(*) AS n_requests
+FROM ({VALID_REQUESTS_SQL}) r JOIN ({_REQUEST_SCORES_SQL}) p USING (request_id)
+GROUP BY ALL
+"""
