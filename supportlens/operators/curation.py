@@ -43,7 +43,7 @@ def brand_authors(raw: DataFrame, threshold: int = BRAND_THRESHOLD, author: str
 def with_author_counts(raw: DataFrame, author: str = "author_id") -> DataFrame:
     """Every raw row with `author_message_count`, the number of rows of its author."""
     counts = raw.groupBy(author).agg(F.count(F.lit(1)).alias("author_message_count"))
-    return attach_by_key(raw, counts, author, how="left", null_safe=True)
+    return attach_by_key(raw, counts, author, how="left", null_safe=True, weight="author_message_count")
 
 
 def brand_candidate_rows(raw: DataFrame, threshold: int = BRAND_THRESHOLD, author: str = "author_id") -> DataFrame:
@@ -51,7 +51,7 @@ def brand_candidate_rows(raw: DataFrame, threshold: int = BRAND_THRESHOLD, autho
     outbound = raw.where(T.flag_is_false("inbound"))
     counts = raw.groupBy(author).agg(F.count(F.lit(1)).alias("author_message_count"))
     counts = counts.where(F.col("author_message_count") > threshold)
-    return attach_by_key(outbound, counts, author, how="inner", null_safe=True)
+    return attach_by_key(outbound, counts, author, how="inner", null_safe=True, weight="author_message_count")
 
 
 def flag_brands(raw: DataFrame, threshold: int = BRAND_THRESHOLD, author: str = "author_id") -> DataFrame:
@@ -59,9 +59,9 @@ def flag_brands(raw: DataFrame, threshold: int = BRAND_THRESHOLD, author: str =
     brands = (
         brand_authors(raw, threshold, author)
         .where(F.col(author).isNotNull())
-        .select(author, F.lit(True).alias("is_brand"))
+        .select(author, "message_count", F.lit(True).alias("is_brand"))
     )
-    flagged = attach_by_key(raw, brands, author, how="left")
+    flagged = attach_by_key(raw, brands, author, how="left", weight="message_count").drop("message_count")
     return flagged.withColumn("is_brand", F.coalesce(F.col("is_brand"), F.lit(False)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supportlens.functions import text as T
 from supportlens.operators.curation import number_rows
-from supportlens.operators.joins import attach_splitting_hot_keys
+from supportlens.operators.joins import attach_by_key
 from supportlens.workspace import materialize
 
 PAD_ID, START_ID, END_ID = 0, 1, 2
@@ -97,7 +97,9 @@ def token_ids(rows: DataFrame, vocab: DataFrame, text_col: str, length: int) ->
     positions = stored.select(
         "__rid", F.posexplode(F.slice("__toks", 1, length - 2)).alias("__pos", "term")
     )
-    looked_up = attach_splitting_hot_keys(positions, vocab.select("term", "term_count", "token_id"), "term", "term_count")
+    looked_up = attach_by_key(
+        positions, vocab.select("term", "term_count", "token_id"), "term", how="inner", weight="term_count"
+    )
     per_row = looked_up.groupBy("__rid").agg(
         F.array_sort(F.collect_list(F.struct("__pos", "token_id"))).alias("__pairs")
     )

@@ -1,10 +1,12 @@
 """Joins of per-key results back onto the rows they came from.
 
-Per-key tables (one row per author, per category, ...) are materialized once,
-counted, and broadcast only when that measured count is under a limit; larger
-ones go through a shuffle join, where adaptive execution splits a hot key's
-partition on the row side (the per-key side has one row per key, so splitting
-never multiplies rows).
+A per-key table (one row per author, per word, ...) is materialized once and
+counted. Under a row limit it is broadcast and joined where the rows lie.
+Above it, when the table carries a weight (how many rows each key has), hot
+keys are split out: the keys holding at least 1/`max_hot` of the weight, at
+most `max_hot` of them, are broadcast, and the rest join by shuffle, where no
+key is big enough to make one task hot. Rows whose key cannot match (a null
+key in a null-unsafe join) skip the join altogether.
 """
 
 from __future__ import annotations
@@ -17,23 +19,8 @@ from supportlens.workspace import materialize
 # Most rows of a per-key table that may be broadcast to every executor. Tables
 # joined here hold a key and a few counters, well under 100 bytes a row.
 BROADCAST_ROW_LIMIT = 500_000
-
-
-def attach_by_key(
-    rows: DataFrame,
-    per_key: DataFrame,
-    key: str,
-    how: str = "left",
-    null_safe: bool = False,
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join `per_key` (unique in `key`) onto `rows`, keeping `rows`' columns first.
-
-    With `null_safe`, a null key on both sides matches, so null keys form one group.
-    """
-    per_key = materialize(per_key)
-    small = per_key.count() <= broadcast_rows
-    return _join(rows, per_key, key, how, null_safe, small)
+# Most keys treated as hot when a per-key table is too big to broadcast.
+MAX_HOT_KEYS = 100_000
 
 
 def _join(rows: DataFrame, per_key: DataFrame, key: str, how: str, null_safe: bool, broadcast: bool) -> DataFrame:
@@ -45,32 +32,53 @@ def _join(rows: DataFrame, per_key: DataFrame, key: str, how: str, null_safe: bo
     return rows.join(right, cond, how).drop(right_key)
 
 
-# Most keys treated as hot in `attach_splitting_hot_keys`; they are broadcast.
-MAX_HOT_KEYS = 100_000
-
-
-def attach_splitting_hot_keys(
+def attach_by_key(
     rows: DataFrame,
     per_key: DataFrame,
     key: str,
-    weight: str,
-    max_hot: int = MAX_HOT_KEYS,
+    how: str = "left",
+    null_safe: bool = False,
+    weight: str | None = None,
+    broadcast_rows: int | None = None,
+    max_hot: int | None = None,
 ) -> DataFrame:
-    """Inner-join `per_key` (unique in `key`) onto `rows`, splitting out hot keys.
+    """Join `per_key` (unique in `key`) onto `rows` with `how` in left, inner or left_semi.
 
-    `weight` estimates how many rows each key has. Keys holding at least
-    1/`max_hot` of the total weight are hot: there are at most `max_hot` of
-    them, so they are broadcast and joined where the rows lie. Every other key
-    holds less than 1/`max_hot` of the rows, so the shuffle join of the rest
-    has no hot partition.
+    With `null_safe`, a null key on both sides matches, so null keys form one
+    group. `weight` names a column of `per_key` estimating each key's rows.
+    Limits default to `BROADCAST_ROW_LIMIT` and `MAX_HOT_KEYS`.
     """
+    broadcast_rows = BROADCAST_ROW_LIMIT if broadcast_rows is None else broadcast_rows
+    max_hot = MAX_HOT_KEYS if max_hot is None else max_hot
     per_key = materialize(per_key)
+    if per_key.count() <= broadcast_rows:
+        return _join(rows, per_key, key, how, null_safe, broadcast=True)
+    if weight is None:
+        return _join(rows, per_key, key, how, null_safe, broadcast=False)
+    return _split_hot_keys(rows, per_key, key, how, null_safe, weight, max_hot)
+
+
+def _split_hot_keys(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str, null_safe: bool, weight: str, max_hot: int
+) -> DataFrame:
     total = per_key.agg(F.sum(weight)).first()[0] or 0
     cut = total / max_hot
     hot = per_key.where(F.col(weight) >= cut)
     cold = per_key.where(F.col(weight) < cut)
-    value_cols = [c for c in per_key.columns if c != key]
-    tagged = _join(rows, hot.withColumn("__hot", F.lit(True)), key, "left", False, True)
+    values = [f for f in per_key.schema.fields if f.name != key]
+    value_names = [f.name for f in values]
+    tagged = _join(rows, hot.withColumn("__hot", F.lit(True)), key, "left", null_safe, broadcast=True)
     hot_rows = tagged.where(F.col("__hot")).drop("__hot")
-    cold_rows = _join(tagged.where(F.col("__hot").isNull()).drop("__hot", *value_cols), cold, key, "inner", False, False)
-    return hot_rows.unionByName(cold_rows)
+    rest = tagged.where(F.col("__hot").isNull()).drop("__hot", *value_names)
+    parts = []
+    if not null_safe:
+        if how == "left":
+            parts.append(rest.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in values]))
+        rest = rest.where(F.col(key).isNotNull())
+    cold_rows = _join(rest, cold, key, how, null_safe, broadcast=False)
+    if how == "left_semi":
+        hot_rows = hot_rows.drop(*value_names)
+    out = hot_rows.unionByName(cold_rows)
+    for part in parts:
+        out = out.unionByName(part)
+    return out

@@ -93,3 +93,15 @@ def test_earliest_takes_first_n(spark):
     got = C.earliest(df, 10, order).collect()
     assert [r.rank_no for r in got] == list(range(1, 11))
     assert [r.message_id for r in got] == ["0", "13", "26", "39", "52", "65", "78", "91", "104", "117"]
+
+
+def test_curation_without_broadcast_splits_hot_authors(spark, odd_dir, monkeypatch):
+    """With per-author tables too big to broadcast, hot authors are split out and results stay whole."""
+    from compare import assert_same_rows
+    from supportlens.operators import joins as J
+    from supportlens.plans import curation
+
+    monkeypatch.setattr(J, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(J, "MAX_HOT_KEYS", 20)
+    for job in (curation.curate_messages, curation.author_message_counts, curation.brand_candidate_rows):
+        assert_same_rows(job(spark, odd_dir), odd_dir, getattr(curation, job.__name__.upper() + "_SQL"))

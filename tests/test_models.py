@@ -78,13 +78,24 @@ def test_sequences_laws(spark):
     assert all(len(v) == 1 for v in by_text.values())
 
 
-def test_hot_key_split_equals_plain_join(spark):
-    # made-up skewed rows: one key holds most of them
-    rows = spark.createDataFrame([("hot" if i % 3 else f"k{i % 50}", i) for i in range(3000)], "term string, i int")
-    per_key = rows.groupBy("term").agg(F.count(F.lit(1)).alias("w"), F.max("i").alias("top"))
-    split = J.attach_splitting_hot_keys(rows, per_key, "term", "w", max_hot=10)
-    plain = rows.join(per_key, "term")
-    assert sorted(split.select("term", "i", "w", "top").collect()) == sorted(plain.select("term", "i", "w", "top").collect())
+@pytest.mark.parametrize(
+    "how,null_safe", [("inner", False), ("inner", True), ("left", False), ("left", True), ("left_semi", False)]
+)
+def test_hot_key_split_equals_plain_join(spark, how, null_safe):
+    # made-up skewed rows: one key holds most of them, some keys are null, some have no partner
+    data = [("hot" if i % 3 else (None if i % 10 == 0 else f"k{i % 50}"), i) for i in range(3000)]
+    rows = spark.createDataFrame(data, "term string, i int")
+    per_key = (
+        rows.where(~F.col("term").isin("k7", "k8"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("w"), F.max("i").alias("top"))
+    )
+    split = J.attach_by_key(rows, per_key, "term", how=how, null_safe=null_safe, weight="w", broadcast_rows=0, max_hot=10)
+    right = per_key.withColumnRenamed("term", "t2")
+    cond = rows["term"].eqNullSafe(right["t2"]) if null_safe else rows["term"] == right["t2"]
+    plain = rows.join(right, cond, how).drop("t2")
+    assert split.columns == plain.columns
+    assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
 
 
 def test_naive_bayes_table_matches_fitted_model(spark):
