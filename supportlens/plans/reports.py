@@ -334,3 +334,56 @@ def approx_author_volume_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_heavy_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors writing at least 1% of all rows, from merged Misra-Gries summaries."""
     return K.heavy_hitters(_raw(spark, tables_dir).select("author_id"), "author_id", share=0.01)
+
+
+def brand_first_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast brands answer: per brand and UTC day of the customer message, the messages
+    that got a brand reply and the seconds to the first reply (mean, median, 90th percentile).
+
+    A customer message is an inbound message id with a readable time (its earliest, when
+    repeated); a reply is an outbound row of a brand account naming it in `in_reply_to`
+    with a readable time, and the first reply is the earliest. Both sides are reduced to one
+    row per message id before they are joined, so the join has no hot key; the percentiles
+    come from bounded-memory summaries (rank error 1/10,000 per group).
+    """
+    raw = _raw(spark, tables_dir)
+    when = T.parse_time("created_at")
+    asked = (
+        raw.where(T.flag_is_true("inbound") & when.isNotNull())
+        .groupBy("message_id")
+        .agg(F.min(when).alias("asked_at"))
+    )
+    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id")
+    replies = raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull()).select(
+        "author_id", F.col("in_reply_to").alias("message_id"), when.alias("replied_at")
+    )
+    brand_replies = attach_by_key(replies, brands, "author_id", how="left_semi")
+    first = brand_replies.groupBy("message_id").agg(
+        F.min("replied_at").alias("replied_at"),
+        F.min_by("author_id", F.struct("replied_at", "author_id")).alias("author_id"),
+    )
+    answered = asked.join(first, "message_id").select(
+        "author_id",
+        F.to_date("asked_at").alias("utc_date"),
+        (F.unix_timestamp("replied_at") - F.unix_timestamp("asked_at")).alias("seconds"),
+    )
+    return answered.groupBy("author_id", "utc_date").agg(
+        F.count(F.lit(1)).alias("n_answered"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.percentile_approx("seconds", 0.5, 10_000).alias("median_seconds"),
+        F.percentile_approx("seconds", 0.9, 10_000).alias("p90_seconds"),
+    )
+
+
+# Per answered customer message: the first brand reply's author, the day asked and the wait in seconds.
+FIRST_RESPONSE_SECONDS_SQL = f"""
+WITH asked AS (SELECT message_id, min({S.parse_time('created_at')}) AS asked_at FROM raw_messages
+               WHERE {S.is_true('inbound')} AND {S.parse_time('created_at')} IS NOT NULL GROUP BY 1),
+     rep AS (SELECT author_id, in_reply_to AS message_id, {S.parse_time('created_at')} AS replied_at FROM raw_messages
+             WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL AND {S.parse_time('created_at')} IS NOT NULL
+               AND author_id IN (SELECT author_id FROM {S.brands()})),
+     fr AS (SELECT message_id, min(replied_at) AS replied_at, arg_min(author_id, (replied_at, author_id)) AS author_id
+            FROM rep GROUP BY 1)
+SELECT author_id, CAST(asked_at AS DATE) AS utc_date, epoch(replied_at) - epoch(asked_at) AS seconds
+FROM asked JOIN fr USING (message_id)
+"""
