@@ -190,3 +190,28 @@ SELECT is_brand, category, n_messages, n_messages / sum(n_messages) OVER (PARTIT
   SELECT is_brand, {S.keyword_category('clean_text')} AS category, count(*) AS n_messages
   FROM {S.curated()} GROUP BY ALL)
 """
+
+
+def label_noise_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per training category: rows, rows whose seed-term label differs, and that share.
+
+    A high share points at noisy training labels or at seed terms that miss
+    the category's vocabulary; 'unknown' rows agree exactly when their text is
+    null or empty.
+    """
+    candidates = _candidates(spark, tables_dir)
+    labeled = read_table(spark, tables_dir, LABELED_TEXTS)
+    keyword = L.guarded_category(F.col("clean_text"), candidates)
+    return (
+        labeled.groupBy("category")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(keyword != F.col("category")).alias("n_disagree"))
+        .withColumn("share_disagree", F.col("n_disagree") / F.col("n_rows"))
+    )
+
+
+LABEL_NOISE_REPORT_SQL = f"""
+SELECT category, count(*) AS n_rows,
+       count(*) FILTER (WHERE {S.keyword_category('clean_text')} <> category) AS n_disagree,
+       count(*) FILTER (WHERE {S.keyword_category('clean_text')} <> category) / count(*) AS share_disagree
+FROM labeled_texts GROUP BY category
+"""
