@@ -15,6 +15,7 @@ from supportlens.functions.requests import parse_request
 from supportlens.operators import curation as C
 from supportlens.operators import sketches as K
 from supportlens.operators.joins import attach_by_key
+from supportlens.operators.threads import thread_roots
 from supportlens.plans import sql_text as S
 from supportlens.sources.tables import LABELED_TEXTS, PREDICT_REQUESTS, RAW_MESSAGES, read_table
 
@@ -387,3 +388,54 @@ WITH asked AS (SELECT message_id, min({S.parse_time('created_at')}) AS asked_at
 SELECT author_id, CAST(asked_at AS DATE) AS utc_date, epoch(replied_at) - epoch(asked_at) AS seconds
 FROM asked JOIN fr USING (message_id)
 """
+
+
+def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply threads rebuilt from `in_reply_to` chains, one row per thread.
+
+    thread_id is the id of the chain's first message present in the export;
+    the thread counts its distinct message ids, distinct authors, messages by
+    brand accounts, first and last readable time, and whether a brand account
+    wrote any message after the first.
+    """
+    raw = _raw(spark, tables_dir)
+    roots = thread_roots(raw)
+    per_message = raw.groupBy("message_id").agg(
+        F.min("author_id").alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at")
+    )
+    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id", F.lit(True).alias("is_brand"))
+    flagged = attach_by_key(per_message, brands, "author_id", how="left").withColumn(
+        "is_brand", F.coalesce(F.col("is_brand"), F.lit(False))
+    )
+    members = flagged.join(roots, "message_id")
+    return members.groupBy(F.col("root").alias("thread_id")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_distinct("author_id").alias("n_authors"),
+        F.count_if("is_brand").alias("n_brand_messages"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+        F.coalesce(F.bool_or(F.col("is_brand") & (F.col("message_id") != F.col("root"))), F.lit(False)).alias(
+            "brand_answered"
+        ),
+    )
+
+
+CONVERSATION_THREADS_SQL = f"""
+WITH RECURSIVE
+  links AS (SELECT message_id, min(in_reply_to) AS p FROM raw_messages GROUP BY 1),
+  nodes AS (SELECT l.message_id, CASE WHEN k.message_id IS NOT NULL THEN l.p END AS parent
+            FROM links l LEFT JOIN (SELECT DISTINCT message_id FROM raw_messages) k ON k.message_id = l.p),
+  walk(message_id, cur, depth) AS (
+    SELECT message_id, message_id, 0 FROM nodes
+    UNION ALL
+    SELECT w.message_id, n.parent, w.depth + 1 FROM walk w JOIN nodes n ON n.message_id = w.cur
+    WHERE n.parent IS NOT NULL AND w.depth < 64),
+  roots AS (SELECT message_id, arg_max(cur, depth) AS root FROM walk GROUP BY 1),
+  msg AS (SELECT message_id, min(author_id) AS author_id, min({S.parse_time('created_at')}) AS t
+          FROM raw_messages GROUP BY 1),
+  flagged AS (SELECT m.*, (b.author_id IS NOT NULL) AS is_brand FROM msg m LEFT JOIN {S.brands()} b USING (author_id))
+SELECT r.root AS thread_id, count(*) AS n_messages, count(DISTINCT f.author_id) AS n_authors,
+       count(*) FILTER (WHERE f.is_brand) AS n_brand_messages, min(f.t) AS first_at, max(f.t) AS last_at,
+       coalesce(bool_or(f.is_brand AND f.message_id <> r.root), false) AS brand_answered
+FROM roots r JOIN flagged f USING (message_id) GROUP BY 1
+"""
