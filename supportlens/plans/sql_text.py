@@ -1,7 +1,7 @@
 """DuckDB SQL fragments that state the text rules in a second engine.
 
-The query modules build their reference SQL from these, so each rule is
-written once here and once as Spark expressions in `supportlens.functions`.
+The query modules build the SQL that states their results from these, so each
+rule is written once here and once as Spark expressions in `supportlens.functions`.
 Regular expressions spell ASCII white space out, as Java's `\\s` means it.
 """
 

@@ -12,7 +12,7 @@ RAW_SCHEMA = "message_id string, author_id string, inbound string, created_at st
 
 
 def _brand_rows():
-    """Authors on both sides of the rule: more than 5 rows in total and one outbound."""
+    """Made-up authors on both sides of the rule: more than 5 rows in total and one outbound."""
     plan = [
         ("big_mixed", 1, 6, 0),
         ("one_reply", 5, 1, 0),

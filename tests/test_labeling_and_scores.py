@@ -25,6 +25,7 @@ CANDIDATES = L.Candidates(
 
 
 def test_labels(spark):
+    # made-up cleaned messages
     rows = [("delivery is late",), ("",), ("late refund",), (None,), (" ",), ("refund refund late",), ("Refund",)]
     df = spark.createDataFrame(rows, "clean_text string")
     got = [r.category for r in L.classify(df, CANDIDATES).collect()]
@@ -70,6 +71,7 @@ def test_response_json(spark):
     assert json.loads(body) == {"label": "billing issue", "confidence": 0.665}
 
 
+# made-up request bodies, some deliberately malformed
 REQUESTS = [
     ('{"text": "Hello Mr Cami"}', True, "Hello Mr Cami"),
     ('{"text": ""}', True, ""),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from supportlens.functions import text as T
 
+# made-up message texts with links, mentions, emoji, accents and control characters
 CLEANING = [
     ("@Acme_Help My order #42 is LATE!!! https://t.co/x1", "@acmehelp my order 42 is late "),
     ("HTTP://X.CO/a", ""),
