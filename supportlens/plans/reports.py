@@ -439,3 +439,53 @@ SELECT r.root AS thread_id, count(*) AS n_messages, count(DISTINCT f.author_id)
        coalesce(bool_or(f.is_brand AND f.message_id <> r.root), false) AS brand_answered
 FROM roots r JOIN flagged f USING (message_id) GROUP BY 1
 """
+
+
+# The first @handle in a message: letters, digits and '_'.
+MENTION_PATTERN = r"@([A-Za-z0-9_]+)"
+
+
+def unanswered_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand mentioned and UTC day: customer messages, those the brand answered, and the rest.
+
+    A customer message is an inbound message id; its mentioned brand is the first
+    @handle in its text when that handle is a brand account's id. It is answered
+    when that brand wrote an outbound row naming it in `in_reply_to`. Repeated ids
+    count once (smallest handle, earliest readable time).
+    """
+    raw = _raw(spark, tables_dir)
+    handle = F.nullif(F.regexp_extract("text", MENTION_PATTERN, 1), F.lit(""))
+    messages = (
+        raw.where(T.flag_is_true("inbound"))
+        .groupBy("message_id")
+        .agg(F.min(handle).alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at"))
+    )
+    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id")
+    mentioned = attach_by_key(messages, brands, "author_id", how="left_semi")
+    answers = (
+        raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull())
+        .select(F.col("in_reply_to").alias("message_id"), "author_id", F.lit(True).alias("answered"))
+        .distinct()
+    )
+    joined = mentioned.join(answers, ["message_id", "author_id"], "left")
+    return (
+        joined.groupBy("author_id", F.to_date("created_at").alias("utc_date"))
+        .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("answered")).alias("n_answered"))
+        .withColumn("n_unanswered", F.col("n_messages") - F.col("n_answered"))
+        .withColumn("share_unanswered", F.col("n_unanswered") / F.col("n_messages"))
+    )
+
+
+UNANSWERED_BY_BRAND_SQL = f"""
+WITH m AS (SELECT message_id, min(nullif(regexp_extract(text, '{MENTION_PATTERN}', 1), '')) AS author_id,
+                  min({S.parse_time('created_at')}) AS created_at
+           FROM raw_messages WHERE {S.is_true('inbound')} GROUP BY 1),
+     a AS (SELECT DISTINCT in_reply_to AS message_id, author_id FROM raw_messages
+           WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL)
+SELECT m.author_id, CAST(m.created_at AS DATE) AS utc_date, count(*) AS n_messages,
+       count(a.message_id) AS n_answered, count(*) - count(a.message_id) AS n_unanswered,
+       (count(*) - count(a.message_id)) / count(*) AS share_unanswered
+FROM m LEFT JOIN a ON a.message_id = m.message_id AND a.author_id = m.author_id
+WHERE m.author_id IN (SELECT author_id FROM {S.brands()})
+GROUP BY 1, 2
+"""
