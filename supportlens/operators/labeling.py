@@ -67,20 +67,39 @@ def _is_one_of(terms: tuple[str, ...]):
     return lambda t: t.isin(*terms)
 
 
+def _seed_term_pattern(terms: tuple[str, ...]) -> str | None:
+    """A regex matching any of `terms` as a whole token (white space or text edge on both sides).
+
+    None when a term cannot be quoted safely; such candidates are counted token by token.
+    """
+    if any("\\E" in t for t in terms):
+        return None
+    words = [t for t in terms if t and not any(c in t for c in " \t\n\x0b\f\r")]
+    if not words:
+        return r"(?!)"
+    alternatives = "|".join(r"\Q" + w + r"\E" for w in sorted(words, key=len, reverse=True))
+    return rf"(?<![^ \t\n\x0B\f\r])(?:{alternatives})(?![^ \t\n\x0B\f\r])"
+
+
 def keyword_scores(text: Column, candidates: Candidates) -> Column:
     """array<double>: per candidate, the number of tokens equal to one of its seed terms.
 
     Repeated tokens count each time; a candidate without seed terms scores 0.5,
-    so it wins only when nothing else matches.
+    so it wins only when nothing else matches. Each candidate's count is one
+    regular-expression scan of the text for whole-token matches, which stays
+    in generated code; null text counts nothing.
     """
-    toks = T.tokens(text)
     per_candidate = []
     for terms in candidates.seed_terms:
-        if terms:
-            hits = F.size(F.filter(toks, _is_one_of(terms)))
-            per_candidate.append(hits.cast("double"))
-        else:
+        if not terms:
             per_candidate.append(F.lit(FALLBACK_SCORE))
+            continue
+        pattern = _seed_term_pattern(terms)
+        if pattern is None:
+            hits = F.size(F.filter(T.tokens(text), _is_one_of(terms)))
+        else:
+            hits = F.when(text.isNull(), F.lit(0)).otherwise(F.size(F.regexp_extract_all(text, F.lit(pattern), 0)))
+        per_candidate.append(hits.cast("double"))
     return F.array(*per_candidate)
 
 
@@ -97,8 +116,15 @@ def classify(
     scorer: Scorer = keyword_scores,
     out_col: str = "category",
 ) -> DataFrame:
-    """Add the category column; all other columns pass through."""
-    return df.withColumn(out_col, guarded_category(F.col(text_col), candidates, scorer))
+    """Add the category column; all other columns pass through.
+
+    Scores are computed in their own projection, so picking the winner reads
+    them once instead of scoring the text again.
+    """
+    scored = df.withColumn("__scores", scorer(F.col(text_col), candidates))
+    best = SC.pick(candidates.names, SC.argmax(F.col("__scores")))
+    category = F.when(T.has_text(text_col), best).otherwise(F.lit(UNKNOWN))
+    return scored.withColumn(out_col, category).drop("__scores")
 
 
 def scores_long(
