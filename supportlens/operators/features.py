@@ -104,7 +104,7 @@ def token_ids(rows: DataFrame, vocab: DataFrame, text_col: str, length: int) ->
         F.array_sort(F.collect_list(F.struct("__pos", "token_id"))).alias("__pairs")
     )
     joined = stored.join(per_row, "__rid", "left")
-    ids = F.coalesce(F.transform("__pairs", lambda p: p["token_id"]), F.array().cast("array<int>"))
+    ids = F.coalesce(F.col("__pairs.token_id"), F.array().cast("array<int>"))
     return joined.select(
         *rows.columns, ids.alias("__ids"), F.size("__toks").cast("int").alias("n_tokens")
     )

@@ -101,3 +101,21 @@ def test_request_validation(spark, payload, valid, text):
     assert (r.reason is None) == valid
     if not valid:
         assert r.reason
+
+
+def test_seed_term_counts_match_token_comparison(spark):
+    from supportlens.functions import text as T
+
+    # made-up seed terms with regex metacharacters, prefixes, a space and an empty term
+    odd = L.Candidates(
+        names=("a", "b", "c", "d"),
+        seed_terms=(("c++", "a.b", "late"), ("later", "la"), ("two words", ""), ("\\E", "x")),
+    )
+    texts = ["late later la c++ a.b axb", "late\tlate\nlate", "two words", "", None, "\\E x \\Ex", "c+++ lat"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(L.keyword_scores(F.col("t"), odd)).collect()]
+    toks = T.tokens("t")
+    want_col = F.array(*[F.size(F.filter(toks, L._is_one_of(terms))).cast("double") for terms in odd.seed_terms])
+    want = [r[0] for r in df.select(want_col).collect()]
+    assert got == want
+    assert got[0] == [3.0, 2.0, 0.0, 0.0] and got[1] == [3.0, 0.0, 0.0, 0.0]
