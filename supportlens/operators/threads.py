@@ -8,9 +8,10 @@ that round. A message whose parent is missing from the export is a root; a
 cycle (impossible for well-formed ids, since replies come later) is cut by
 the round limit and its members keep the last pointer reached.
 
-Replies to one viral message all point at one key. The join side keyed by
-that message holds one row per message, so adaptive execution splits the
-hot partition on the pointer side without multiplying rows.
+Replies to one viral message all point at one key, and the key grows hotter
+each round as pointers converge on the root. Each round therefore weighs
+every target by the pointers that name it, and the join broadcasts the hot
+targets and shuffles only the rest.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supportlens.operators.joins import attach_by_key
 from supportlens.workspace import materialize
 
 MAX_ROUNDS = 64
@@ -41,9 +43,11 @@ def thread_roots(messages: DataFrame, id_col: str = "message_id", parent_col: st
     links = parent_links(messages, id_col, parent_col)
     state = materialize(links.select(id_col, F.coalesce("parent", id_col).alias("ptr")))
     for _ in range(MAX_ROUNDS):
-        hop = state.select(F.col(id_col).alias("__target"), F.col("ptr").alias("__next"))
+        pointed = state.groupBy("ptr").agg(F.count(F.lit(1)).alias("__weight"))
+        hop = state.select(F.col(id_col).alias("ptr"), F.col("ptr").alias("__next")).join(pointed, "ptr", "left")
+        hop = hop.fillna({"__weight": 0})
         jumped = materialize(
-            state.join(hop, F.col("ptr") == F.col("__target"), "left").select(
+            attach_by_key(state, hop, "ptr", how="left", weight="__weight").select(
                 id_col, F.coalesce("__next", "ptr").alias("ptr"), F.col("ptr").alias("__before")
             )
         )

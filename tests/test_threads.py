@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from supportlens.operators import joins as J
 from supportlens.operators.threads import thread_roots
 
 
@@ -16,7 +19,11 @@ def _walk(parents):
     return roots
 
 
-def test_roots(spark):
+@pytest.mark.parametrize("forced_split", [False, True])
+def test_roots(spark, monkeypatch, forced_split):
+    if forced_split:
+        monkeypatch.setattr(J, "BROADCAST_ROW_LIMIT", 0)
+        monkeypatch.setattr(J, "MAX_HOT_KEYS", 5)
     # made-up reply links: a 40-deep chain, a fan-out, a parent missing from the export, repeated ids
     rows = [(f"c{i}", f"c{i - 1}" if i else None) for i in range(40)]
     rows += [(f"f{i}", "hub") for i in range(30)] + [("hub", None)]
