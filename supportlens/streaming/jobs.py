@@ -114,9 +114,9 @@ def curated_view(spark: SparkSession, rows_sink: str, authors_sink: str, thresho
     totals = latest_groups(spark, authors_sink, ["author_id"])
     brands = totals.where(
         F.col("author_id").isNotNull() & (F.col("message_count") > threshold) & (F.col("outbound_count") >= 1)
-    ).select("author_id", F.lit(True).alias("is_brand"))
+    ).select("author_id", "message_count", F.lit(True).alias("is_brand"))
     rows = spark.read.parquet(rows_sink)
-    flagged = attach_by_key(rows, brands, "author_id", how="left")
+    flagged = attach_by_key(rows, brands, "author_id", how="left", weight="message_count")
     return flagged.select(*rows.columns, F.coalesce(F.col("is_brand"), F.lit(False)).alias("is_brand"))
 
 
