@@ -8,6 +8,7 @@ only a local-mode session without that setting gets a fresh temporary one.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -35,6 +36,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stable_path(spark: SparkSession, name: str, source: str) -> str:
+    """A location that is the same on every run for the same `source`.
+
+    Used for idempotent landings: a rerun finds the committed copy and skips
+    it. It sits under the configured `spark.checkpoint.dir` itself (not the
+    per-application folder beneath it), so it outlives one application.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    digest = hashlib.sha256(source.encode("utf-8")).hexdigest()[:20]
+    return f"{root.rstrip('/')}/{name}-{digest}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into reliable checkpoint storage and cut its lineage.
 
