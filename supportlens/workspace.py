@@ -48,11 +48,15 @@ def stable_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{root.rstrip('/')}/{name}-{digest}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into reliable checkpoint storage and cut its lineage.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Compute `df` once into a Parquet table under the checkpoint folder and read it back.
 
-    Used for small intermediate results that a plan reads more than once and
-    whose size is checked before choosing a join strategy.
+    The read-back table has no lineage before the write, so a lost executor
+    never reruns the stages that produced it, and its size is known to the
+    planner. Unlike an eager RDD checkpoint, which computes an uncached input
+    twice (once to count, once to save), the write computes it once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
