@@ -9,9 +9,6 @@ candidates, and the summaries of all tasks are added together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +37,34 @@ def approx_quantiles(
     return row.select(F.inline(F.array(*parts)))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], col: str, counters: int) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        values = batch[col]
-        total += len(values)
-        summary = summary.add(values.dropna().value_counts(), fill_value=0)
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"key": summary.index.astype(object), "n": summary.values.astype("int64"), "is_total": False})
-    out = pd.concat([out, pd.DataFrame({"key": [None], "n": [total], "is_total": [True]})], ignore_index=True)
-    yield out
+def _misra_gries_summary(col: str, counters: int):
+    """The per-task summary function, self-contained so Spark ships it by value.
+
+    It keeps at most `counters` candidates: after each Arrow batch's exact
+    counts are added, every count drops by the (counters + 1)-th largest and
+    non-positive ones are removed (a mergeable Misra-Gries summary). A last
+    row carries the task's row count.
+    """
+
+    def summarize(batches):
+        import pandas
+
+        summary = pandas.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[col]
+            total += len(values)
+            summary = summary.add(values.dropna().value_counts(), fill_value=0)
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        out = pandas.DataFrame(
+            {"key": summary.index.astype(object), "n": summary.values.astype("int64"), "is_total": False}
+        )
+        last = pandas.DataFrame({"key": [None], "n": [total], "is_total": [True]})
+        yield pandas.concat([out, last], ignore_index=True)
+
+    return summarize
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, counters: int = 2000) -> DataFrame:
@@ -63,7 +75,7 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, counters: int =
     below the true count. Null values are counted in N but never reported.
     """
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        lambda it: _misra_gries(it, col, counters), "key string, n long, is_total boolean"
+        _misra_gries_summary(col, counters), "key string, n long, is_total boolean"
     )
     merged = summaries.groupBy("is_total", "key").agg(F.sum("n").alias("n"))
     total = merged.where(F.col("is_total")).agg(F.sum("n"))
