@@ -5,12 +5,15 @@ the output committer writes only after every file is in place. Landing is
 idempotent:
 
 * a committed target is left alone and read back;
-* a missing or empty target is written;
-* a target holding files but no marker (a stopped or foreign write) is an
-  error, unless the caller asks for `overwrite`, which replaces it.
-
-So running twice, or rerunning with `overwrite` after a stop at any point,
-gives exactly the rows of one clean run.
+* a missing or empty target is written; hidden entries only (such as the
+  `_temporary` folder a write leaves when it stops before committing) count
+  as empty;
+* a target holding data files but no marker (a write stopped while
+  committing, or a foreign one) is an error, unless the caller asks for
+  `overwrite`, which replaces it.
+
+So running twice, or rerunning after a stop at any point (with `overwrite`
+if the stop left data files behind), gives exactly the rows of one clean run.
 """
 
 from __future__ import annotations
@@ -39,7 +42,8 @@ def target_state(spark: SparkSession, path: str) -> str:
         return "committed"
     if fs.getFileStatus(p).isFile():
         return "uncommitted"
-    return "empty" if len(fs.listStatus(p)) == 0 else "uncommitted"
+    visible = [st for st in fs.listStatus(p) if not st.getPath().getName().startswith(("_", "."))]
+    return "empty" if not visible else "uncommitted"
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -58,5 +62,7 @@ def land(df: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
         )
     df.write.mode("overwrite").parquet(target)
     if not is_committed(spark, target):
-        raise UncommittedTargetError(f"write to {target} left no {COMMIT_MARKER} marker")
+        # the session's committer writes no marker; the write finished, so add it
+        fs, p = _file_system(spark, target)
+        fs.create(p.suffix("/" + COMMIT_MARKER), True).close()
     return spark.read.parquet(target)

@@ -48,6 +48,18 @@ def test_land_refuses_uncommitted_target_unless_overwrite(spark, scratch):
     assert sorted(landed.collect()) == sorted(df.collect())
 
 
+def test_land_restarts_after_a_write_stopped_before_commit(spark, scratch):
+    df = spark.createDataFrame(TRICKY, SCHEMA)
+    target = os.path.join(scratch, "interrupted")
+    os.makedirs(os.path.join(target, "_temporary", "0"))
+    # a task file of a write that stopped before its job commit
+    with open(os.path.join(target, "_temporary", "0", "part-00000.parquet"), "wb") as f:
+        f.write(b"partial")
+    assert target_state(spark, target) == "empty"
+    assert sorted(land(df, target).collect()) == sorted(df.collect())
+    assert target_state(spark, target) == "committed"
+
+
 def test_land_writes_empty_target(spark, scratch):
     df = spark.createDataFrame(TRICKY, SCHEMA)
     target = os.path.join(scratch, "empty")
