@@ -27,7 +27,8 @@ class UncommittedTargetError(RuntimeError):
     """The target holds files but no commit marker."""
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for `path`, whatever its scheme (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -35,7 +36,7 @@ def _file_system(spark: SparkSession, path: str):
 
 def target_state(spark: SparkSession, path: str) -> str:
     """'missing', 'empty', 'committed' or 'uncommitted'."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return "missing"
     if fs.exists(p.suffix("/" + COMMIT_MARKER)):
@@ -63,6 +64,6 @@ def land(df: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
     df.write.mode("overwrite").parquet(target)
     if not is_committed(spark, target):
         # the session's committer writes no marker; the write finished, so add it
-        fs, p = _file_system(spark, target)
+        fs, p = file_system(spark, target)
         fs.create(p.suffix("/" + COMMIT_MARKER), True).close()
     return spark.read.parquet(target)

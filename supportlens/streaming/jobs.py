@@ -31,7 +31,7 @@ from supportlens.operators import curation as C
 from supportlens.operators import labeling as L
 from supportlens.operators import model as M
 from supportlens.operators.joins import attach_by_key
-from supportlens.sources.landing import is_committed
+from supportlens.sources.landing import COMMIT_MARKER, file_system, is_committed
 
 BATCH_COLUMN = "batch_id"
 
@@ -82,16 +82,75 @@ def update_groups(df: DataFrame, paths: StreamPaths, available_now: bool = True)
     return _trigger(writer, available_now).start()
 
 
+def _snapshots(sink: str) -> str:
+    return f"{sink}__snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, sink: str) -> int | None:
+    """Batch id covered by the newest committed snapshot of `sink`, if any."""
+    fs, root = file_system(spark, _snapshots(sink))
+    if not fs.exists(root):
+        return None
+    covered = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
+            covered.append(int(name.split("=", 1)[1]))
+    return max(covered) if covered else None
+
+
 def latest_groups(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """Current value of every group: its row from the latest micro-batch that updated it."""
+    """Current value of every group: its row from the latest micro-batch that updated it.
+
+    Reading starts from the newest committed snapshot (see `compact_groups`)
+    and adds only the batch folders after it, which partition pruning skips
+    to; without a snapshot every batch folder is read.
+    """
     updates = spark.read.parquet(sink)
+    upto = _latest_snapshot(spark, sink)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{_snapshots(sink)}/upto={upto}").withColumn(BATCH_COLUMN, F.lit(upto))
+        updates = updates.where(F.col(BATCH_COLUMN) > upto).unionByName(snapshot)
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__latest")
-    )
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__latest"))
     return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
 
 
+def compact_groups(spark: SparkSession, sink: str, keys: list[str]) -> int | None:
+    """Write the current value of every group as a snapshot covering the batches so far.
+
+    Safe to run beside the stream: the snapshot covers the newest batch folder
+    that is committed when it starts, and readers use it only once its own
+    commit marker exists. Returns the covered batch id (None before the first
+    batch). Old batch folders stay; a retention rule may remove those covered.
+    """
+    fs, root = file_system(spark, sink)
+    committed = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in (fs.listStatus(root) if fs.exists(root) else [])
+        if st.getPath().getName().startswith(f"{BATCH_COLUMN}=")
+        and fs.exists(st.getPath().suffix("/" + COMMIT_MARKER))
+    ]
+    if not committed:
+        return None
+    upto = max(committed)
+    if upto == _latest_snapshot(spark, sink):
+        return upto
+    base = _latest_snapshot(spark, sink)
+    if base is None:
+        pieces = spark.read.parquet(sink).where(F.col(BATCH_COLUMN) <= upto)
+    else:
+        snapshot = spark.read.parquet(f"{_snapshots(sink)}/upto={base}").withColumn(BATCH_COLUMN, F.lit(base))
+        pieces = spark.read.parquet(sink).where((F.col(BATCH_COLUMN) > base) & (F.col(BATCH_COLUMN) <= upto))
+        pieces = pieces.unionByName(snapshot)
+    values = [c for c in pieces.columns if c not in keys and c != BATCH_COLUMN]
+    latest = pieces.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__latest"))
+    latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values]).write.mode("overwrite").parquet(
+        f"{_snapshots(sink)}/upto={upto}"
+    )
+    return upto
+
+
 # Curation ---------------------------------------------------------------------------------------
 
 

@@ -69,6 +69,27 @@ def test_counting_stream_restarts_without_double_counting(spark, small_dir, scra
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_compacted_counts_equal_batch_counts(spark, small_dir, scratch):
+    raw, parts = _split(spark, small_dir, "raw_messages", os.path.join(scratch, "parts"))
+    candidates = L.load_candidates(spark.read.parquet(os.path.join(small_dir, "category_terms.parquet")))
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    counts = S.StreamPaths(os.path.join(scratch, "counts"), os.path.join(scratch, "counts_ck"))
+    keys = ["utc_date", "category"]
+    covered = []
+    for upto in (2, 3, PARTS):
+        _arrive(parts, inbox, upto)
+        stream = S.read_stream(spark, inbox, raw.schema, files_per_trigger=1)
+        S.run_all([S.update_groups(S.daily_category_counts(stream, candidates), counts)])
+        before = sorted(S.latest_groups(spark, counts.sink, keys).collect(), key=repr)
+        covered.append(S.compact_groups(spark, counts.sink, keys))
+        assert sorted(S.latest_groups(spark, counts.sink, keys).collect(), key=repr) == before
+    assert covered == sorted(covered) and covered[0] is not None
+    labeled = L.classify(C.typed_inbound(raw), candidates)
+    want = labeled.groupBy(F.to_date("created_at").alias("utc_date"), "category").agg(F.count(F.lit(1)).alias("n_messages"))
+    assert sorted(S.latest_groups(spark, counts.sink, keys).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
 def test_request_stream_equals_batch_scoring(spark, small_dir, scratch):
     requests, parts = _split(spark, small_dir, "predict_requests", os.path.join(scratch, "parts"))
     labeled = spark.read.parquet(os.path.join(small_dir, "labeled_texts.parquet"))
