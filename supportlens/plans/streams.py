@@ -3,7 +3,8 @@ end with a checkpoint, and returns what its sinks hold.
 
 The same functions run continuously when started without `available_now`;
 here every stream processes what is available and stops, which is how a
-scheduled incremental job uses them.
+scheduled incremental job uses them, and running aggregates are compacted
+into a snapshot after each run.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def stream_curate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _stream(spark, tables_dir, RAW_MESSAGES)
     rows, authors = _paths(root, "rows"), _paths(root, "authors")
     S.run_all([S.append_to_files(S.curated_rows(raw), rows), S.update_groups(S.author_totals(raw), authors)])
+    S.compact_groups(spark, authors.sink, ["author_id"])
     return S.curated_view(spark, rows.sink, authors.sink)
 
 
@@ -54,6 +56,7 @@ def stream_daily_category_counts(spark: SparkSession, tables_dir: str) -> DataFr
     counts = _paths(root, "counts")
     raw = _stream(spark, tables_dir, RAW_MESSAGES)
     S.run_all([S.update_groups(S.daily_category_counts(raw, candidates), counts)])
+    S.compact_groups(spark, counts.sink, ["utc_date", "category"])
     return S.latest_groups(spark, counts.sink, ["utc_date", "category"])
 
 
