@@ -1,7 +1,8 @@
 """Joins of per-key results back onto the rows they came from.
 
-A per-key table (one row per author, per word, ...) is materialized once and
-counted. Under a row limit it is broadcast and joined where the rows lie.
+A per-key table (one row per author, per word, ...) is materialized once,
+counted and sized. Under a row and a byte limit it is broadcast and joined
+where the rows lie.
 Above it, when the table carries a weight (how many rows each key has), hot
 keys are split out: the keys holding at least 1/`max_hot` of the weight, at
 most `max_hot` of them, are broadcast, and the rest join by shuffle, where no
@@ -14,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.workspace import materialize
+from supportlens.workspace import materialize, stored_bytes
 
-# Most rows of a per-key table that may be broadcast to every executor. Tables
-# joined here hold a key and a few counters, well under 100 bytes a row.
+# Most rows, and most stored Parquet bytes, of a per-key table that may be
+# broadcast to every executor. Tables joined here hold a key and a few
+# counters, well under 100 bytes a row in memory.
 BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 # Most keys treated as hot when a per-key table is too big to broadcast.
 MAX_HOT_KEYS = 100_000
 
@@ -51,7 +54,7 @@ def attach_by_key(
     broadcast_rows = BROADCAST_ROW_LIMIT if broadcast_rows is None else broadcast_rows
     max_hot = MAX_HOT_KEYS if max_hot is None else max_hot
     per_key = materialize(per_key)
-    if per_key.count() <= broadcast_rows:
+    if per_key.count() <= broadcast_rows and stored_bytes(per_key) <= BROADCAST_BYTE_LIMIT:
         return _join(rows, per_key, key, how, null_safe, broadcast=True)
     if weight is None:
         return _join(rows, per_key, key, how, null_safe, broadcast=False)

@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supportlens.workspace import file_system
+
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -27,13 +29,6 @@ class UncommittedTargetError(RuntimeError):
     """The target holds files but no commit marker."""
 
 
-def file_system(spark: SparkSession, path: str):
-    """(Hadoop FileSystem, Path) for `path`, whatever its scheme (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def target_state(spark: SparkSession, path: str) -> str:
     """'missing', 'empty', 'committed' or 'uncommitted'."""
     fs, p = file_system(spark, path)

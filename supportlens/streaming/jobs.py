@@ -31,7 +31,8 @@ from supportlens.operators import curation as C
 from supportlens.operators import labeling as L
 from supportlens.operators import model as M
 from supportlens.operators.joins import attach_by_key
-from supportlens.sources.landing import COMMIT_MARKER, file_system, is_committed
+from supportlens.sources.landing import COMMIT_MARKER, is_committed
+from supportlens.workspace import file_system
 
 BATCH_COLUMN = "batch_id"
 

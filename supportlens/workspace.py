@@ -60,3 +60,18 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for `path`, whatever its scheme (local, HDFS, object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """Bytes on storage of the files a file-based DataFrame reads (as from `materialize`)."""
+    total = 0
+    for name in df.inputFiles():
+        fs, path = file_system(df.sparkSession, name)
+        total += fs.getFileStatus(path).getLen()
+    return total
