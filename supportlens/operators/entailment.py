@@ -65,7 +65,8 @@ class OnnxEntailment:
         def run(premises: Sequence[str], hypotheses: Sequence[str]) -> np.ndarray:
             out = []
             for start in range(0, len(premises), self.batch_size):
-                pairs = list(zip(premises[start : start + self.batch_size], hypotheses[start : start + self.batch_size]))
+                end = start + self.batch_size
+                pairs = list(zip(premises[start:end], hypotheses[start:end]))
                 enc = tokenizer.encode_batch(pairs)
                 feed = {
                     "input_ids": np.array([e.ids for e in enc], dtype=np.int64),

@@ -110,7 +110,9 @@ def token_ids(rows: DataFrame, vocab: DataFrame, text_col: str, length: int) ->
     )
 
 
-def fixed_length_sequences(rows: DataFrame, vocab: DataFrame, text_col: str = "clean_text", length: int = 128) -> DataFrame:
+def fixed_length_sequences(
+    rows: DataFrame, vocab: DataFrame, text_col: str = "clean_text", length: int = 128
+) -> DataFrame:
     """`rows` plus n_tokens, input_ids, attention_mask and token_type_ids of `length`."""
     with_ids = token_ids(rows, vocab, text_col, length)
     input_ids, mask, types = pad_sequence(F.col("__ids"), length)

@@ -76,7 +76,8 @@ def _split_hot_keys(
     parts = []
     if not null_safe:
         if how == "left":
-            parts.append(rest.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in values]))
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in values]
+            parts.append(rest.where(F.col(key).isNull()).select("*", *nulls))
         rest = rest.where(F.col(key).isNotNull())
     cold_rows = _join(rest, cold, key, how, null_safe, broadcast=False)
     if how == "left_semi":

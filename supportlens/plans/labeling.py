@@ -152,7 +152,8 @@ def prediction_response_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PREDICTION_RESPONSE_JSON_SQL = f"""
-SELECT message_id, json_object('label', label, 'confidence', confidence)::VARCHAR AS response FROM ({_WINNING_LABEL_SQL})
+SELECT message_id, json_object('label', label, 'confidence', confidence)::VARCHAR AS response
+FROM ({_WINNING_LABEL_SQL})
 """
 
 

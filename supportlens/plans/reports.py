@@ -403,7 +403,9 @@ def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_message = raw.groupBy("message_id").agg(
         F.min("author_id").alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at")
     )
-    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id", F.lit(True).alias("is_brand"))
+    brands = (
+        C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id", F.lit(True).alias("is_brand"))
+    )
     flagged = attach_by_key(per_message, brands, "author_id", how="left").withColumn(
         "is_brand", F.coalesce(F.col("is_brand"), F.lit(False))
     )

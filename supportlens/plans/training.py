@@ -60,7 +60,8 @@ def encode_category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labeled text with the class id of its category."""
     labeled = _labeled(spark, tables_dir)
     names = FE.label_names(labeled)
-    return labeled.select("message_id", "clean_text", "category", FE.encode_label(F.col("category"), names).alias("label"))
+    label = FE.encode_label(F.col("category"), names).alias("label")
+    return labeled.select("message_id", "clean_text", "category", label)
 
 
 ENCODE_CATEGORY_LABELS_SQL = f"""
@@ -192,6 +193,7 @@ WHERE CASE WHEN coalesce(json_valid(payload), false)
            ELSE false END
 """
 
+
 def naive_bayes_scores_sql(source: str, id_col: str, text_expr: str, labeled: str = "labeled_texts") -> str:
     """(id, label, confidence) of naive Bayes trained on `labeled`, scoring `text_expr` of `source`."""
     return f"""

@@ -165,7 +165,9 @@ def author_totals(raw: DataFrame) -> DataFrame:
     return C.author_totals(raw)
 
 
-def curated_view(spark: SparkSession, rows_sink: str, authors_sink: str, threshold: int = C.BRAND_THRESHOLD) -> DataFrame:
+def curated_view(
+    spark: SparkSession, rows_sink: str, authors_sink: str, threshold: int = C.BRAND_THRESHOLD
+) -> DataFrame:
     """Curated rows so far, each flagged by its author's current totals.
 
     Flags reflect rows that arrived after the message, so an author who
