@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from supportlens.functions import text as T
 from supportlens.functions.requests import parse_request
 from supportlens.operators import curation as C
+from supportlens.operators import labeling as L
 from supportlens.operators import sketches as K
 from supportlens.operators.joins import attach_by_key
 from supportlens.operators.threads import thread_roots
 from supportlens.plans import sql_text as S
-from supportlens.sources.tables import LABELED_TEXTS, PREDICT_REQUESTS, RAW_MESSAGES, read_table
+from supportlens.sources.tables import CATEGORY_TERMS, LABELED_TEXTS, PREDICT_REQUESTS, RAW_MESSAGES, read_table
 
 RAW_COLUMNS = ("message_id", "author_id", "inbound", "created_at", "text", "reply_ids", "in_reply_to")
 
@@ -337,22 +338,21 @@ def approx_heavy_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.heavy_hitters(_raw(spark, tables_dir).select("author_id"), "author_id", share=0.01)
 
 
-def brand_first_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How fast brands answer: per brand and UTC day of the customer message, the messages
-    that got a brand reply and the seconds to the first reply (mean, median, 90th percentile).
+def first_responses(raw: DataFrame) -> DataFrame:
+    """Per customer message answered by a brand: message_id, the first replying brand
+    (author_id), asked_at, the message's clean text and the seconds to that reply.
 
-    A customer message is an inbound message id with a readable time (its earliest, when
-    repeated); a reply is an outbound row of a brand account naming it in `in_reply_to`
-    with a readable time, and the first reply is the earliest. Both sides are reduced to one
-    row per message id before they are joined, so the join has no hot key; the percentiles
-    come from bounded-memory summaries (rank error 1/10,000 per group).
+    A customer message is an inbound message id with a readable time (its earliest, and
+    its smallest clean text, when repeated); a reply is an outbound row of a brand account
+    naming it in `in_reply_to` with a readable time, and the first reply is the earliest.
+    Both sides are reduced to one row per message id before they are joined, so the join
+    has no hot key.
     """
-    raw = _raw(spark, tables_dir)
     when = T.parse_time("created_at")
     asked = (
         raw.where(T.flag_is_true("inbound") & when.isNotNull())
         .groupBy("message_id")
-        .agg(F.min(when).alias("asked_at"))
+        .agg(F.min(when).alias("asked_at"), F.min(T.clean_text("text")).alias("clean_text"))
     )
     brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id")
     replies = raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull()).select(
@@ -363,29 +363,55 @@ def brand_first_response_time(spark: SparkSession, tables_dir: str) -> DataFrame
         F.min("replied_at").alias("replied_at"),
         F.min_by("author_id", F.struct("replied_at", "author_id")).alias("author_id"),
     )
-    answered = asked.join(first, "message_id").select(
+    return asked.join(first, "message_id").select(
+        "message_id",
         "author_id",
-        F.to_date("asked_at").alias("utc_date"),
+        "asked_at",
+        "clean_text",
         (F.unix_timestamp("replied_at") - F.unix_timestamp("asked_at")).alias("seconds"),
     )
-    return answered.groupBy("author_id", "utc_date").agg(
+
+
+def _wait_summary() -> list:
+    return [
         F.count(F.lit(1)).alias("n_answered"),
         F.avg("seconds").alias("mean_seconds"),
         F.percentile_approx("seconds", 0.5, 10_000).alias("median_seconds"),
         F.percentile_approx("seconds", 0.9, 10_000).alias("p90_seconds"),
-    )
+    ]
+
+
+def brand_first_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast brands answer: per brand and UTC day of the customer message, the messages
+    that got a brand reply and the seconds to the first reply (mean, median, 90th percentile).
+
+    The percentiles come from bounded-memory summaries (rank error 1/10,000 per group).
+    """
+    answered = first_responses(_raw(spark, tables_dir))
+    return answered.groupBy("author_id", F.to_date("asked_at").alias("utc_date")).agg(*_wait_summary())
+
+
+def response_time_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which topics wait longest: per seed-term category of the customer message, the
+    messages a brand answered and the seconds to the first reply (mean, median, 90th percentile)."""
+    candidates = L.load_candidates(read_table(spark, tables_dir, CATEGORY_TERMS))
+    answered = L.classify(first_responses(_raw(spark, tables_dir)), candidates)
+    return answered.groupBy("category").agg(*_wait_summary())
 
 
-# Per answered customer message: the first brand reply's author, the day asked and the wait in seconds.
+# Per answered customer message: the first brand reply's author, the day asked, the seed-term
+# category of the message and the wait in seconds.
 FIRST_RESPONSE_SECONDS_SQL = f"""
-WITH asked AS (SELECT message_id, min({S.parse_time('created_at')}) AS asked_at FROM raw_messages
+WITH asked AS (SELECT message_id, min({S.parse_time('created_at')}) AS asked_at, min({S.clean('text')}) AS clean_text
+               FROM raw_messages
                WHERE {S.is_true('inbound')} AND {S.parse_time('created_at')} IS NOT NULL GROUP BY 1),
      rep AS (SELECT author_id, in_reply_to AS message_id, {S.parse_time('created_at')} AS replied_at FROM raw_messages
              WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL AND {S.parse_time('created_at')} IS NOT NULL
                AND author_id IN (SELECT author_id FROM {S.brands()})),
      fr AS (SELECT message_id, min(replied_at) AS replied_at, arg_min(author_id, (replied_at, author_id)) AS author_id
             FROM rep GROUP BY 1)
-SELECT author_id, CAST(asked_at AS DATE) AS utc_date, epoch(replied_at) - epoch(asked_at) AS seconds
+SELECT author_id, CAST(asked_at AS DATE) AS utc_date, {S.keyword_category('clean_text')} AS category,
+       epoch(replied_at) - epoch(asked_at) AS seconds
 FROM asked JOIN fr USING (message_id)
 """
 
