@@ -123,3 +123,12 @@ def message_id_order(c: Column | str) -> list[Column]:
         F.when(is_number, c.cast("decimal(38,0)")).asc_nulls_last(),
         c.asc_nulls_first(),
     ]
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone.
+
+    Computed from epoch seconds, so a session set to another zone still
+    groups by UTC days.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(_col(ts)) / 86400).cast("int"))

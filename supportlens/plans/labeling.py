@@ -161,7 +161,7 @@ def daily_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated messages per UTC day and seed-term category."""
     curated = C.typed_inbound(read_table(spark, tables_dir, RAW_MESSAGES)).select("created_at", "clean_text")
     labeled = L.classify(curated, _candidates(spark, tables_dir))
-    return labeled.groupBy(F.to_date("created_at").alias("utc_date"), "category").agg(
+    return labeled.groupBy(T.utc_date("created_at").alias("utc_date"), "category").agg(
         F.count(F.lit(1)).alias("n_messages")
     )
 

@@ -130,7 +130,7 @@ GROUP BY message_id HAVING sum(copies) > 1
 def daily_inbound_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated messages per UTC day, those from brand accounts, and distinct authors."""
     curated = C.curate(_raw(spark, tables_dir)).select("author_id", "created_at", "is_brand")
-    return curated.groupBy(F.to_date("created_at").alias("utc_date")).agg(
+    return curated.groupBy(T.utc_date("created_at").alias("utc_date")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if("is_brand").alias("n_from_brands"),
         F.count_distinct("author_id").alias("n_authors"),
@@ -149,7 +149,7 @@ def brand_daily_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     per_day = (
         raw.where(T.flag_is_false("inbound"))
-        .groupBy("author_id", F.to_date(T.parse_time("created_at")).alias("utc_date"))
+        .groupBy("author_id", T.utc_date(T.parse_time("created_at")).alias("utc_date"))
         .agg(
             F.count(F.lit(1)).alias("n_replies"),
             F.count_if(F.col("in_reply_to").isNotNull()).alias("n_answering"),
@@ -311,7 +311,7 @@ def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors per UTC day (HyperLogLog++, 1% standard error)."""
     raw = _raw(spark, tables_dir)
-    day = F.to_date(T.parse_time("created_at"))
+    day = T.utc_date(T.parse_time("created_at"))
     return (
         raw.select(day.alias("utc_date"), "author_id")
         .where(F.col("utc_date").isNotNull())
@@ -388,7 +388,7 @@ def brand_first_response_time(spark: SparkSession, tables_dir: str) -> DataFrame
     The percentiles come from bounded-memory summaries (rank error 1/10,000 per group).
     """
     answered = first_responses(_raw(spark, tables_dir))
-    return answered.groupBy("author_id", F.to_date("asked_at").alias("utc_date")).agg(*_wait_summary())
+    return answered.groupBy("author_id", T.utc_date("asked_at").alias("utc_date")).agg(*_wait_summary())
 
 
 def response_time_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,7 +497,7 @@ def unanswered_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     joined = mentioned.join(answers, ["message_id", "author_id"], "left")
     return (
-        joined.groupBy("author_id", F.to_date("created_at").alias("utc_date"))
+        joined.groupBy("author_id", T.utc_date("created_at").alias("utc_date"))
         .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("answered")).alias("n_answered"))
         .withColumn("n_unanswered", F.col("n_messages") - F.col("n_answered"))
         .withColumn("share_unanswered", F.col("n_unanswered") / F.col("n_messages"))

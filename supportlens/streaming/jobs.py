@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from supportlens.functions import scores as SC
+from supportlens.functions import text as T
 from supportlens.functions.requests import parse_request
 from supportlens.operators import curation as C
 from supportlens.operators import labeling as L
@@ -194,7 +195,7 @@ def keyword_labels(raw: DataFrame, candidates: L.Candidates) -> DataFrame:
 def daily_category_counts(raw: DataFrame, candidates: L.Candidates) -> DataFrame:
     """Running counts of inbound messages per UTC day and seed-term category."""
     labeled = L.classify(C.typed_inbound(raw).select("created_at", "clean_text"), candidates)
-    return labeled.groupBy(F.to_date("created_at").alias("utc_date"), "category").agg(
+    return labeled.groupBy(T.utc_date("created_at").alias("utc_date"), "category").agg(
         F.count(F.lit(1)).alias("n_messages")
     )
 

@@ -108,3 +108,19 @@ def test_cleaning_laws(spark, texts):
         assert set(c) <= _ALLOWED and c == c.lower()
         assert len(c) <= len(raw)
         assert k == k2
+
+
+def test_utc_days_do_not_depend_on_the_session_zone(spark, small_dir):
+    from compare import assert_same_rows
+    from supportlens.plans import labeling
+
+    values = ["Tue Mar 03 23:30:00 +0000 2026", "Wed Mar 04 00:30:00 +0000 2026", "Tue Mar 03 20:00:00 -0500 2026"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        days = _column(spark, values, lambda c: T.utc_date(T.parse_time(c)))
+        assert days == [datetime.date(2026, 3, 3), datetime.date(2026, 3, 4), datetime.date(2026, 3, 4)]
+        counts = labeling.daily_category_counts(spark, small_dir)
+        assert_same_rows(counts, small_dir, labeling.DAILY_CATEGORY_COUNTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
