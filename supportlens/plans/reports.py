@@ -517,3 +517,65 @@ FROM m LEFT JOIN a ON a.message_id = m.message_id AND a.author_id = m.author_id
 WHERE m.author_id IN (SELECT author_id FROM {S.brands()})
 GROUP BY 1, 2
 """
+
+
+def _hour(ts: str):
+    """Start of the UTC hour of an instant, from epoch seconds."""
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / 3600) * 3600)
+
+
+def brand_reply_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customer messages each brand leaves waiting, hour by hour.
+
+    Per brand mentioned first in a customer message and UTC hour with activity:
+    n_asked (messages asked that hour), n_answered (messages whose first reply
+    by that brand came that hour) and backlog (asked so far minus answered so
+    far, at the end of the hour). Messages and replies need readable times.
+    Each message adds one row when asked and one when answered, and the
+    running sum is over one brand's hours, so no step grows with wait times.
+    """
+    raw = _raw(spark, tables_dir)
+    when = T.parse_time("created_at")
+    handle = F.nullif(F.regexp_extract("text", MENTION_PATTERN, 1), F.lit(""))
+    asked = (
+        raw.where(T.flag_is_true("inbound") & when.isNotNull())
+        .groupBy("message_id")
+        .agg(F.min(handle).alias("author_id"), F.min(when).alias("asked_at"))
+    )
+    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id")
+    asked = attach_by_key(asked, brands, "author_id", how="left_semi")
+    replies = (
+        raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull())
+        .groupBy(F.col("in_reply_to").alias("message_id"), "author_id")
+        .agg(F.min(when).alias("replied_at"))
+    )
+    answered = asked.join(replies, ["message_id", "author_id"])
+    events = asked.select("author_id", _hour("asked_at").alias("hour"), F.lit(1).alias("a"), F.lit(0).alias("r"))
+    events = events.unionByName(
+        answered.select("author_id", _hour("replied_at").alias("hour"), F.lit(0).alias("a"), F.lit(1).alias("r"))
+    )
+    hourly = events.groupBy("author_id", "hour").agg(
+        F.sum("a").cast("bigint").alias("n_asked"), F.sum("r").cast("bigint").alias("n_answered")
+    )
+    so_far = Window.partitionBy("author_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hourly.withColumn("backlog", F.sum(F.col("n_asked") - F.col("n_answered")).over(so_far))
+
+
+BRAND_REPLY_BACKLOG_SQL = f"""
+WITH m AS (SELECT message_id, min(nullif(regexp_extract(text, '{MENTION_PATTERN}', 1), '')) AS author_id,
+                  min({S.parse_time('created_at')}) AS asked_at
+           FROM raw_messages WHERE {S.is_true('inbound')} AND {S.parse_time('created_at')} IS NOT NULL GROUP BY 1),
+     asked AS (SELECT * FROM m WHERE author_id IN (SELECT author_id FROM {S.brands()})),
+     rep AS (SELECT in_reply_to AS message_id, author_id, min({S.parse_time('created_at')}) AS replied_at
+             FROM raw_messages
+             WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL AND {S.parse_time('created_at')} IS NOT NULL
+             GROUP BY 1, 2),
+     ev AS (SELECT author_id, date_trunc('hour', asked_at) AS hour, 1 AS a, 0 AS r FROM asked
+            UNION ALL
+            SELECT a.author_id, date_trunc('hour', r.replied_at), 0, 1 FROM asked a JOIN rep r USING (message_id, author_id)),
+     h AS (SELECT author_id, hour, sum(a)::BIGINT AS n_asked, sum(r)::BIGINT AS n_answered FROM ev GROUP BY 1, 2)
+SELECT author_id, hour, n_asked, n_answered,
+       sum(n_asked - n_answered) OVER (PARTITION BY author_id ORDER BY hour
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS backlog
+FROM h
+"""
