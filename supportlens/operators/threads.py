@@ -3,8 +3,8 @@
 Roots are found by pointer jumping: each message points at its parent, and
 every round replaces a pointer by its target's pointer, so a chain of depth
 d is resolved in about log2(d) rounds of one equi-join each. Each round is
-checkpointed, which keeps the plan short and lets a lost executor redo only
-that round. A message whose parent is missing from the export is a root; a
+written as a table and read back, which keeps the plan short and lets a
+lost executor redo only that round. A message whose parent is missing from the export is a root; a
 cycle (impossible for well-formed ids, since replies come later) is cut by
 the round limit and its members keep the last pointer reached.
 
