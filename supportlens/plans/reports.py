@@ -579,3 +579,91 @@ SELECT author_id, hour, n_asked, n_answered,
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS backlog
 FROM h
 """
+
+
+def _week_start(day):
+    """Monday of the week of a date."""
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+
+
+def repeat_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often customers have to write again before a brand answers.
+
+    A contact is a customer (author of inbound messages) and the brand their
+    messages mention first. Its first message is the earliest (readable time,
+    smallest id on ties); the contact repeats when the customer wrote to the
+    same brand again after it and before that brand's first reply to it (or
+    at all, when the brand never replied). Per brand and UTC week (Monday) of
+    the first message: n_contacts, n_repeat and share_repeat.
+
+    Every step is an aggregate per message or per contact; the one join of
+    messages to their contact splits out contacts with very many messages.
+    """
+    raw = _raw(spark, tables_dir)
+    when = T.parse_time("created_at")
+    handle = F.nullif(F.regexp_extract("text", MENTION_PATTERN, 1), F.lit(""))
+    per_message = (
+        raw.where(T.flag_is_true("inbound") & when.isNotNull() & F.col("author_id").isNotNull())
+        .groupBy("message_id")
+        .agg(F.min("author_id").alias("customer"), F.min(handle).alias("brand"), F.min(when).alias("asked_at"))
+    )
+    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select(F.col("author_id").alias("brand"))
+    messages = attach_by_key(per_message, brands, "brand", how="left_semi").withColumn(
+        "contact", F.struct("customer", "brand")
+    )
+    firsts = messages.groupBy("contact").agg(
+        F.min("asked_at").alias("first_at"),
+        F.min_by("message_id", F.struct("asked_at", "message_id")).alias("first_message"),
+        F.count(F.lit(1)).alias("n_messages"),
+    )
+    replies = (
+        raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull())
+        .groupBy(F.col("in_reply_to").alias("first_message"), F.col("author_id").alias("brand"))
+        .agg(F.min(when).alias("replied_at"))
+    )
+    contacts = firsts.join(
+        replies, (firsts["first_message"] == replies["first_message"]) & (firsts["contact.brand"] == replies["brand"]), "left"
+    ).select(firsts["contact"], "first_at", "n_messages", "replied_at")
+    followed = attach_by_key(messages.select("contact", "asked_at"), contacts, "contact", how="inner", weight="n_messages")
+    repeated = (
+        followed.where(
+            (F.col("asked_at") > F.col("first_at"))
+            & (F.col("replied_at").isNull() | (F.col("asked_at") < F.col("replied_at")))
+        )
+        .select("contact")
+        .distinct()
+        .withColumn("repeat", F.lit(True))
+    )
+    flagged = contacts.join(repeated, "contact", "left")
+    return (
+        flagged.groupBy(F.col("contact.brand").alias("author_id"), _week_start(T.utc_date("first_at")).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("n_contacts"), F.count_if(F.col("repeat")).alias("n_repeat"))
+        .withColumn("share_repeat", F.col("n_repeat") / F.col("n_contacts"))
+    )
+
+
+REPEAT_CONTACTS_SQL = f"""
+WITH m AS (SELECT message_id, min(author_id) AS customer,
+                  min(nullif(regexp_extract(text, '{MENTION_PATTERN}', 1), '')) AS brand,
+                  min({S.parse_time('created_at')}) AS asked_at
+           FROM raw_messages
+           WHERE {S.is_true('inbound')} AND {S.parse_time('created_at')} IS NOT NULL AND author_id IS NOT NULL
+           GROUP BY 1),
+     msgs AS (SELECT * FROM m WHERE brand IN (SELECT author_id FROM {S.brands()})),
+     f AS (SELECT customer, brand, min(asked_at) AS first_at, arg_min(message_id, (asked_at, message_id)) AS first_message
+           FROM msgs GROUP BY 1, 2),
+     rep AS (SELECT in_reply_to AS first_message, author_id AS brand, min({S.parse_time('created_at')}) AS replied_at
+             FROM raw_messages
+             WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL AND {S.parse_time('created_at')} IS NOT NULL
+             GROUP BY 1, 2),
+     c AS (SELECT f.*, rep.replied_at FROM f LEFT JOIN rep USING (first_message, brand)),
+     flagged AS (SELECT c.*, EXISTS (SELECT 1 FROM msgs x WHERE x.customer = c.customer AND x.brand = c.brand
+                                     AND x.asked_at > c.first_at
+                                     AND (c.replied_at IS NULL OR x.asked_at < c.replied_at)) AS repeat
+                 FROM c)
+SELECT brand AS author_id,
+       CAST(CAST(first_at AS DATE) - ((dayofweek(CAST(first_at AS DATE)) + 6) % 7) * INTERVAL 1 DAY AS DATE) AS week_start,
+       count(*) AS n_contacts, count(*) FILTER (WHERE repeat) AS n_repeat,
+       count(*) FILTER (WHERE repeat) / count(*) AS share_repeat
+FROM flagged GROUP BY 1, 2
+"""
