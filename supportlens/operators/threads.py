@@ -4,14 +4,16 @@ Roots are found by pointer jumping: each message points at its parent, and
 every round replaces a pointer by its target's pointer, so a chain of depth
 d is resolved in about log2(d) rounds of one equi-join each. Each round is
 written as a table and read back, which keeps the plan short and lets a
-lost executor redo only that round. A message whose parent is missing from the export is a root; a
-cycle (impossible for well-formed ids, since replies come later) is cut by
-the round limit and its members keep the last pointer reached.
+lost executor redo only that round. A message whose parent is missing from
+the export is a root; a cycle (impossible for well-formed ids, since replies
+come later) is cut by the round limit and its members keep the last pointer
+reached.
 
 Replies to one viral message all point at one key, and the key grows hotter
-each round as pointers converge on the root. Each round therefore weighs
-every target by the pointers that name it, and the join broadcasts the hot
-targets and shuffles only the rest.
+each round as pointers converge on the root. A pointer table small enough to
+broadcast is joined where the rows lie; a bigger one weighs every target by
+the pointers that name it, and the join broadcasts the hot targets and
+shuffles only the rest.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.operators.joins import attach_by_key
-from supportlens.workspace import materialize
+from supportlens.operators import joins as J
+from supportlens.workspace import materialize, stored_bytes
 
 MAX_ROUNDS = 64
 
@@ -42,14 +44,19 @@ def thread_roots(messages: DataFrame, id_col: str = "message_id", parent_col: st
     """(id, root): the first message of each message's reply chain (itself for a root)."""
     links = parent_links(messages, id_col, parent_col)
     state = materialize(links.select(id_col, F.coalesce("parent", id_col).alias("ptr")))
+    # The pointer table has one row per message in every round; when it is small
+    # enough it is broadcast as it is, and pointer weights are never needed.
+    small = state.count() <= J.BROADCAST_ROW_LIMIT and stored_bytes(state) <= J.BROADCAST_BYTE_LIMIT
     for _ in range(MAX_ROUNDS):
-        pointed = state.groupBy("ptr").agg(F.count(F.lit(1)).alias("__weight"))
-        hop = state.select(F.col(id_col).alias("ptr"), F.col("ptr").alias("__next")).join(pointed, "ptr", "left")
-        hop = hop.fillna({"__weight": 0})
+        hop = state.select(F.col(id_col).alias("ptr"), F.col("ptr").alias("__next"))
+        if small:
+            joined = state.join(F.broadcast(hop), "ptr", "left")
+        else:
+            pointed = state.groupBy("ptr").agg(F.count(F.lit(1)).alias("__weight"))
+            weighted = hop.join(pointed, "ptr", "left").fillna({"__weight": 0})
+            joined = J.attach_by_key(state, weighted, "ptr", how="left", weight="__weight")
         jumped = materialize(
-            attach_by_key(state, hop, "ptr", how="left", weight="__weight").select(
-                id_col, F.coalesce("__next", "ptr").alias("ptr"), F.col("ptr").alias("__before")
-            )
+            joined.select(id_col, F.coalesce("__next", "ptr").alias("ptr"), F.col("ptr").alias("__before"))
         )
         changed = jumped.where(F.col("ptr") != F.col("__before")).limit(1).count()
         state = jumped.select(id_col, "ptr")
