@@ -90,3 +90,16 @@ def test_csv_round_trip(spark, scratch):
     assert n == len(TRICKY)
     want = sorted(tuple(None if v == "" else v for v in r) for r in TRICKY)
     assert sorted(tuple(r) for r in landed.collect()) == want
+
+
+def test_landing_job_reruns_reuse_the_committed_copy(spark, small_dir):
+    from supportlens.plans import jobs
+    from supportlens.sources.tables import RAW_MESSAGES, table_path
+    from supportlens.workspace import stable_path
+
+    first = jobs.land_raw_export(spark, small_dir)
+    target = stable_path(spark, "landed_raw_messages", table_path(small_dir, RAW_MESSAGES))
+    files = sorted(os.listdir(target.replace("file:", "")))
+    again = jobs.land_raw_export(spark, small_dir)
+    assert sorted(os.listdir(target.replace("file:", ""))) == files
+    assert again.count() == first.count() == spark.read.parquet(table_path(small_dir, RAW_MESSAGES)).count()
