@@ -1,0 +1 @@
+"""Column expressions: text rules, score arrays and request validation."""

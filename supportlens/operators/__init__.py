@@ -1,0 +1 @@
+"""DataFrame building blocks: curation, joins, labeling, features, models, sketches and threads."""

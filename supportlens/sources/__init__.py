@@ -1,0 +1 @@
+"""Reading tables, CSV exports, idempotent landing and written tables."""

@@ -1,0 +1 @@
+"""Structured Streaming queries for curation, labeling, counting, validation and scoring."""
