@@ -71,3 +71,43 @@ def test_time_parsing(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(T.parse_time("t")).collect()]
     assert got == [_python_time(t) for t in texts]
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.text(max_size=8),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=4), inner, max_size=3),
+    max_leaves=6,
+)
+bodies = st.one_of(
+    st.dictionaries(st.sampled_from(["text", "Text", "lang", "x"]), json_values, max_size=3),
+    json_values,
+)
+
+
+def _python_request(payload):
+    import json
+
+    try:
+        body = json.loads(payload)
+    except ValueError:
+        return (False, None)
+    if isinstance(body, dict) and isinstance(body.get("text"), str):
+        return (True, body["text"])
+    return (False, None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(bodies, st.booleans(), st.booleans()), min_size=1, max_size=30))
+def test_request_validation(spark, cases):
+    import json
+
+    from supportlens.functions.requests import parse_request
+
+    payloads = []
+    for body, cut, ascii_only in cases:
+        # made-up request bodies; some are cut short to make them malformed
+        text = json.dumps(body, ensure_ascii=ascii_only)
+        payloads.append(text[: len(text) // 2] if cut and len(text) > 2 else text)
+    df = spark.createDataFrame([(p,) for p in payloads], "p string")
+    got = [(r.valid, r.text) for r in df.select(parse_request(F.col("p")).alias("r")).select("r.*").collect()]
+    assert got == [_python_request(p) for p in payloads]
