@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+STEM_BYTES = 5
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -78,10 +79,14 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
 
 @dataclass
 class Words:
-    """Words of a block: their hashes in order, and where each row's words begin (one more entry at the end)."""
+    """Words of a block: their hashes in order, and where each row's words begin (one more entry at the end).
+
+    `stems` has the hashes of the words' first STEM_BYTES bytes.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    stems: np.ndarray
 
     def row(self, i: int) -> np.ndarray:
         return self.hashes[self.first[i] : self.first[i + 1]]
@@ -93,7 +98,8 @@ def split(column: pa.Array) -> Words:
     raw = _LOWER[data[base : offsets[-1]]]
     offsets = offsets - base
     if not len(raw):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+        none = np.zeros(0, np.uint64)
+        return Words(none, np.zeros(len(offsets), np.int64), none)
     inside = ~_SPACE[raw]
     fresh = np.ones(len(raw) + 1, bool)  # a word cannot go on from the byte before
     fresh[1:-1] = ~inside[:-1]
@@ -105,7 +111,9 @@ def split(column: pa.Array) -> Words:
     power, inverse = _power_table(len(raw))[:, : len(raw)]
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_CODES[raw] * power, out=total[1:])
-    return Words(mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, offsets))
+    scale, start = inverse[starts], total[starts]
+    stems = (total[np.minimum(ends, starts + STEM_BYTES)] - start) * scale
+    return Words(mix((total[ends] - start) * scale), np.searchsorted(starts, offsets), ~mix(stems))
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
