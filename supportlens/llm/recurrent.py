@@ -243,7 +243,7 @@ def train(docs: DataFrame, counts: DataFrame, fit_documents: int = FIT_DOCUMENTS
     """Build the model for texts `docs` and their `word_counts` (a stored table).
 
     Counts cover every text. The network's weights are fitted on at most
-    `fit_documents` texts, picked by a hash of the text.
+    `fit_documents` documents, picked by a hash.
     """
     distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     documents = docs.count()
@@ -268,7 +268,9 @@ def train(docs: DataFrame, counts: DataFrame, fit_documents: int = FIT_DOCUMENTS
         Network(by_symbol), common[top][order], np.arange(2, 2 + len(top))[order], common, n,
         tokens + documents, distinct + 1, documents, int(tokens - n[top].sum()), distinct - len(top),
     )
-    sample = docs.select("text").orderBy(F.xxhash64("text")).limit(fit_documents).toArrow()
+    draw = F.xxhash64("doc_id", "text")
+    last = docs.select(draw.alias("draw")).orderBy("draw").limit(fit_documents).agg(F.max("draw")).first()[0]
+    sample = docs.where(draw <= F.lit(last).cast("long")).select("text").limit(fit_documents).toArrow()
     found = [W.split(b.column("text")) for b in W.blocks(sample.to_batches())]
     if found:
         model.network.fit(*_with_ends(found, model))

@@ -174,15 +174,18 @@ class Classifier:
     cutoffs: dict[str | None, float]
 
 
-def train(labeled: DataFrame, most: int = FIT_DOCUMENTS) -> Classifier:
-    """Fit on rows with `text`, `toxic` (0 or 1; others are ignored) and, for the cutoffs, `lang`.
+def train(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Classifier:
+    """Fit on documents (`doc_id`, `text`, `lang`) that `labels` marks with `toxic` 0 or 1; other values are ignored.
 
-    At most `most` documents are used, picked by a hash of their text. Cutoffs
-    per language come from a fifth of them that a first network does not see;
-    a language with too few examples has none and takes CUTOFF.
+    At most `most` labels are used, picked by a hash of their `doc_id`; a
+    document labeled both ways counts as toxic. Cutoffs per language come from
+    a fifth of them that a first network does not see; a language with too few
+    examples has none and takes CUTOFF.
     """
-    rows = labeled.where("toxic IN (0, 1)").select("text", "lang", F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.orderBy(F.xxhash64("text"), "toxic").limit(most).toArrow()
+    labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(most)
+    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("text", "lang", "toxic")
+    rows = rows.limit(2 * most).toArrow()
     toxic = rows["toxic"].to_numpy().astype(np.int64)
     languages = rows["lang"].to_pylist()
     part = np.arange(len(toxic)) % 5 == 0
