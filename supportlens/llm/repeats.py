@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlens.llm import words as W
+from supportlens.llm.filters import KeyFilter
 from supportlens.workspace import materialize
 
 LEAST_WORDS = 50
 GRAM_WORDS = 4
 WINDOW = 20  # successive grams of which one is an anchor
-FILTER_BITS = 27  # the filter of repeated suffixes takes 2**27 bits (16 MB) at any input size
 CROWDED = 100_000  # suffixes with the same next words that are compared in one go
 
 HEADS_SCHEMA = "head long, n long"
@@ -96,26 +96,19 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
             yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(count)], ["head", "n"])
 
     repeated = materialize(docs.mapInArrow(heads, HEADS_SCHEMA).groupBy("head").agg(F.sum("n").alias("n")).where("n > 1"))
-    bit = F.shiftrightunsigned("head", 64 - FILTER_BITS)
-    marks = repeated.groupBy(F.shiftright(bit, 6).alias("slot")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(head, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")
-    )
-    marks = marks.toPandas()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[marks["slot"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    known = KeyFilter.build(repeated.select("head"))
     crowded = repeated.where(F.col("n") > CROWDED).orderBy("head").toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (table, crowded["head"].to_numpy(np.int64), np.ceil(crowded["n"].to_numpy(float) / CROWDED).astype(np.int64))
+        (known, crowded["head"].to_numpy(np.int64), np.ceil(crowded["n"].to_numpy(float) / CROWDED).astype(np.int64))
     )
 
     def suffixes(batches):
-        table, busy, shares = shared.value
+        known, busy, shares = shared.value
         for block in W.blocks(batches):
             found = W.split(block.column("text"))
             at, row, head = _anchors(found, reach)
-            slot = head.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            known = (table[slot >> np.uint64(6)].view(np.uint64) >> (slot & np.uint64(63))) & np.uint64(1) > 0
-            at, row, head = at[known], row[known], head[known]
+            listed = known.holds(head)
+            at, row, head = at[listed], row[listed], head[listed]
             short = np.concatenate([(found.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(1, np.uint32)])
             offset = np.concatenate([np.arange(-side, 0), np.arange(reach, reach + side)]).astype(np.int64)
             place = at[:, None] + offset
