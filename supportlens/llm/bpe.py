@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from supportlens.llm.words import blocks
 from supportlens.workspace import materialize
 
-TABLE_WORDS = 400_000  # most words sent to every task with their ids; others are encoded where they occur
+TABLE_WORDS = 200_000  # most words sent to every task with their ids; others are encoded where they occur
 KEPT_WORDS = 500_000  # further words each worker remembers
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
@@ -87,6 +87,22 @@ class WordIds(dict):
         return out
 
 
+class Spelled(dict):
+    """By key of a piece: its ids as bytes, the same in decimal, and the bytes they stand for."""
+
+    def __init__(self, words: WordIds):
+        super().__init__()
+        self.words, self.pieces = words, words.pieces()
+
+    def __missing__(self, key: str) -> tuple[bytes, bytes, bytes]:
+        ids = self.words[key]
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        value = ids, ",".join(map(str, numbers)).encode(), b"".join([self.pieces[i] for i in numbers])
+        if len(self) < self.words.most:
+            self[key] = value
+        return value
+
+
 def read_tokenizer(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -152,27 +168,16 @@ def _coded(docs: DataFrame, tokenizer_path: str, most: int, digests: bool) -> Da
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(table["key"], map(bytes, table["ids"]), strict=True)))
 
     def code(batches):
-        words = WordIds(tokenizer, known.value)
-        pieces = words.pieces()
-        spelled = {}  # by ids: their decimal form and the bytes they stand for
-
-        def spell(ids: bytes) -> tuple[bytes, bytes]:
-            numbers = np.frombuffer(ids, "<u4").tolist()
-            value = ",".join(map(str, numbers)).encode(), b"".join([pieces[i] for i in numbers])
-            if len(spelled) < words.most:
-                spelled[ids] = value
-            return value
-
+        words = Spelled(WordIds(tokenizer, known.value))
         for block in blocks(batches):
             n, a, b = [], [], []
             for text in block.column("text").to_pylist():
-                ids = [i for k in cut(text or "") if (i := words[k])]
-                both = [spelled.get(i) or spell(i) for i in ids]
-                decoded = b"".join([x[1] for x in both]).decode("utf-8", "replace")
+                ids, numbers, spelled = zip(*[words[k] for k in cut(text)], strict=True) if text else ((), (), ())
+                decoded = b"".join(spelled).decode("utf-8", "replace")
                 joined = b"".join(ids)
                 n.append(len(joined) // 4)
                 if digests:
-                    a.append(hashlib.sha256(b",".join([x[0] for x in both])).hexdigest())
+                    a.append(hashlib.sha256(b",".join(numbers)).hexdigest())
                     b.append(hashlib.sha256(decoded.encode()).hexdigest())
                 else:
                     a.append(joined)
@@ -195,11 +200,11 @@ def recode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "token_ids")]
 
     def code(batches):
-        words = WordIds(tokenizer, known.value)
-        pieces = words.pieces()
+        words = Spelled(WordIds(tokenizer, known.value))
         for block in blocks(batches):
-            ids = [words.encode(text) for text in block.column("text").to_pylist()]
-            texts = [b"".join([pieces[i] for i in x.tolist()]).decode("utf-8", "replace") for x in ids]
+            coded = [[words[k] for k in cut(text or "")] for text in block.column("text").to_pylist()]
+            ids = [np.frombuffer(b"".join([x[0] for x in c]), "<u4") for c in coded]
+            texts = [b"".join([x[2] for x in c]).decode("utf-8", "replace") for c in coded]
             lists = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32))
             )

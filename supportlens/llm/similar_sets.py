@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.llm import words as W
+from supportlens.llm.filters import matching
 from supportlens.llm.graph import components, roots
 from supportlens.workspace import materialize
 
@@ -183,19 +184,16 @@ def _linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarra
 def exact_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that connect exactly the similar sets, from all comparisons inside each group of candidates."""
     groups = candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles"))
-    members = candidates.join(groups, "component").withColumnRenamed("node", "set_id")
-    chosen = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
-    members = materialize(chosen.join(members, "set_id").select("one.*", "set_id", "component", "tiles"))
-    member = members.select(F.col("doc_id").alias("its_id"), F.col("text_key").alias("its_key"), "component", "tiles")
-    texts = docs.join(member, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_key")))
+    members = materialize(candidates.join(groups, "component").withColumnRenamed("node", "set_id"))
+    keys = sets.groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(members, "set_id", "left_semi")
+    texts = matching(docs.select("doc_id", "text", "text_key").where("text IS NOT NULL"), "text_key", keys.select("text_key"))
 
     def read(batches):
-        for block, found, ids in _sets(batches, width):
-            data = pa.array([s.tobytes() for s in found], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), data, block.column("component"), block.column("tiles")],
-                ["set_id", "shingles", "component", "tiles"],
-            )
+        sent = set()
+        for _, found, ids in _sets(batches, width):
+            fresh = [i for i, s in enumerate(ids.tolist()) if s and s not in sent and not sent.add(s)]
+            data = pa.array([found[i].tobytes() for i in fresh], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(ids[fresh], pa.int64()), data], ["set_id", "shingles"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("set_id")
@@ -205,9 +203,7 @@ def exact_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width:
         tied = label != np.arange(len(ids))
         return pd.DataFrame({"a": ids[tied], "b": ids[label[tied]]})
 
-    rows = texts.select("doc_id", "text", "component", "tiles").mapInArrow(
-        read, "set_id long, shingles binary, component long, tiles int"
-    )
+    rows = texts.mapInArrow(read, "set_id long, shingles binary").join(members, "set_id")
     tile = F.pmod(F.hash("set_id"), "tiles")
     pairs = rows.withColumn("tile", tile).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     pairs = pairs.select(
@@ -246,9 +242,14 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     All columns are kept. Repeated rows of a kept document come down to one
     row; rows with a null `doc_id` stay, as nothing tells them apart.
     """
-    groups = similar_documents(docs, width, percent)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows_of_id"))
-    rows = docs.join(materialize(kept), "doc_id")
-    once = rows.where("_rows_of_id = 1").drop("_rows_of_id")
-    several = rows.where("_rows_of_id > 1").drop("_rows_of_id").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(several).unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    groups = similar_documents(docs, width, percent).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(
+        F.count("*").alias("_rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("_kept")
+    )
+    unclear = materialize(ids.where("NOT _kept OR _rows > 1"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id"))
+    keys = unclear.select(F.xxhash64("doc_id").alias("key"))
+    clear = matching(keyed, "_key", keys, wanted=False).select(docs.columns)
+    rows = matching(keyed, "_key", keys).join(unclear, "doc_id", "left").where("_kept IS NULL OR _kept")
+    several = rows.where("_rows > 1").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return clear.unionByName(rows.where("_rows IS NULL OR _rows = 1").select(docs.columns)).unionByName(several)
