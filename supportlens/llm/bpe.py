@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from supportlens.llm.words import blocks
 from supportlens.workspace import materialize
 
-TABLE_WORDS = 200_000  # most words sent to every task with their ids; others are encoded where they occur
+TABLE_WORDS = 100_000  # most words sent to every task with their ids; others are encoded where they occur
 KEPT_WORDS = 500_000  # further words each worker remembers
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
@@ -164,8 +164,8 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str, most: int = TABLE_W
 
 def _coded(docs: DataFrame, tokenizer_path: str, most: int, digests: bool) -> DataFrame:
     tokenizer = read_tokenizer(tokenizer_path)
-    table = word_table(docs, tokenizer, most).toPandas()
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(table["key"], map(bytes, table["ids"]), strict=True)))
+    table = word_table(docs, tokenizer, most).toArrow()
+    known = docs.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in table.columns), strict=True)))
 
     def code(batches):
         words = Spelled(WordIds(tokenizer, known.value))
@@ -195,8 +195,8 @@ def recode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Columns named `n_tokens` or `token_ids` are replaced. Null texts become empty.
     """
     tokenizer = read_tokenizer(tokenizer_path)
-    table = word_table(docs, tokenizer).toPandas()
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(table["key"], map(bytes, table["ids"]), strict=True)))
+    table = word_table(docs, tokenizer).toArrow()
+    known = docs.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in table.columns), strict=True)))
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "token_ids")]
 
     def code(batches):

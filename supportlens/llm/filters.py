@@ -24,9 +24,9 @@ class KeyFilter:
         """From the only column of `keys`, hashes spread over all 64 bits. The driver gets 2**21 numbers at most."""
         bit = F.shiftrightunsigned(keys.columns[0], 64 - BITS)
         marks = keys.select(F.shiftright(bit, 6).alias("slot"), bit.bitwiseAND(F.lit(63)).cast("int").alias("place"))
-        marks = marks.groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")).toPandas()
+        marks = marks.groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")).toArrow()
         table = np.zeros(1 << (BITS - 6), np.int64)
-        table[marks["slot"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+        table[marks["slot"].to_numpy()] = marks["bits"].to_numpy()
         return cls(table.view(np.uint64))
 
     def holds(self, keys: np.ndarray) -> np.ndarray:

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from supportlens.llm import words as W
 
-FIT_DOCUMENTS = 6_000  # most labeled documents the classifier is fitted on
+FIT_DOCUMENTS = 4_000  # most labeled documents the classifier is fitted on
 CUTOFF = 0.7  # score from which a document counts as toxic
 WIDTHS = (1, 2, 3)
 FILTERS = 4  # per width
 SIZE = 8  # of an embedding
-SLOT_BITS = 20
+SLOT_BITS = 18
 EPOCHS = 3
 BATCH = 256
 
@@ -66,11 +66,12 @@ class Network:
         return 1 / (1 + np.exp(-(np.maximum(pooled, 0) @ self.output + self.bias).astype(np.float64)))
 
 
-def _evidence(hashes: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(hashes: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(words, log of how much likelier each is in a toxic document, shrunk by its standard error)."""
-    pairs = np.unique(np.stack([hashes, owner.astype(np.uint64)], 1), axis=0)
-    words, index = np.unique(pairs[:, 0], return_inverse=True)
-    bad = np.bincount(index, toxic[pairs[:, 1].astype(np.int64)], len(words))
+    once = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+    label = np.repeat(toxic.astype(np.float32), [len(x) for x in once])
+    words, index = np.unique(np.concatenate(once), return_inverse=True)
+    bad = np.bincount(index, label, len(words))
     good = np.bincount(index, minlength=len(words)) - bad
     ratio = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
     return words, np.sign(ratio) * np.maximum(0, np.abs(ratio) - 1.5 * np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5)))
@@ -91,16 +92,15 @@ def fit(found: W.Words, toxic: np.ndarray, seed: int = 7) -> Network:
     if not 0 < toxic.sum() < len(toxic):
         net.output[:] = 0
         return net
-    owner = np.repeat(np.arange(len(toxic)), np.diff(found.first))
     for hashes in (found.stems, found.hashes):
-        words, weight = _evidence(hashes, owner, toxic)
+        words, weight = _evidence(hashes, found.first, toxic)
         order = np.argsort(np.abs(weight), kind="stable")  # of two words in a slot the more telling one stays
         slot = (words[order] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         better = np.abs(weight[order]) >= np.abs(net.vectors[slot, 0])
         slot, order = slot[better], order[better]
         net.tags[slot] = words[order]
         net.vectors[slot, 0] = weight[order]
-    net.vectors[:-1, 1:] = draw.normal(0, 0.02, (slots, SIZE - 1))
+    net.vectors[:-1, 1:] = 0.02 * draw.standard_normal((slots, SIZE - 1), np.float32)
     words, stems = net.slots(found.hashes), net.slots(found.stems)
     squares = [np.full_like(x, 1e-3) for x in (net.vectors, *net.filters, net.output)]
     bias_square, rate = 1e-3, 0.03
