@@ -21,21 +21,35 @@ REASON_TEXT_NOT_STRING = "'text' is not a string"
 
 
 def parse_request(payload: Column) -> Column:
-    """struct<valid boolean, text string, reason string> for one request body."""
+    """struct<valid boolean, text string, reason string> for one request body.
+
+    The parser stops after the first JSON value, so the body is read inside a
+    list and inside an object: text after it then breaks one of the two or
+    gives the list more elements. Both readings accept repeated keys.
+    """
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<text:variant>>")
+    nested = F.from_json(F.concat(F.lit('{"p":'), payload, F.lit("}")), "struct<p:struct<text:variant>>")
+    text = listed[0]["text"]
+    valid = F.coalesce(
+        (F.size(listed) == 1)
+        & (F.schema_of_variant(text) == "STRING")
+        & (F.schema_of_variant(nested["p"]["text"]) == "STRING"),
+        F.lit(False),
+    )
     body = F.try_parse_json(payload)
-    top_type = F.schema_of_variant(body)
     text_type = F.schema_of_variant(F.try_variant_get(body, "$.text", "variant"))
     reason = (
-        F.when(payload.isNull(), F.lit(REASON_NULL))
+        F.when(valid, F.lit(None).cast("string"))
+        .when(payload.isNull(), F.lit(REASON_NULL))
         .when(F.trim(payload) == "", F.lit(REASON_EMPTY))
         .when(body.isNull(), F.lit(REASON_NOT_JSON))
-        .when(~top_type.startswith("OBJECT"), F.lit(REASON_NOT_OBJECT))
+        .when(~F.schema_of_variant(body).startswith("OBJECT"), F.lit(REASON_NOT_OBJECT))
         .when(text_type.isNull(), F.lit(REASON_NO_TEXT))
         .when(text_type != "STRING", F.lit(REASON_TEXT_NOT_STRING))
+        .otherwise(F.lit(REASON_NOT_JSON))
     )
-    valid = reason.isNull()
-    text = F.when(valid, F.try_variant_get(body, "$.text", "string"))
-    return F.struct(valid.alias("valid"), text.alias("text"), reason.alias("reason"))
+    value = F.when(valid, F.try_variant_get(text, "$", "string"))
+    return F.struct(valid.alias("valid"), value.alias("text"), reason.alias("reason"))
 
 
 def is_valid_request(payload: Column) -> Column:

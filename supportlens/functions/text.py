@@ -28,7 +28,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # 'Www Mmm d HH:mm:ss +hhmm yyyy'; group 1 is everything after the weekday word.
 TIME_TEXT_PATTERN = (
-    r"^[A-Za-z]+ ((?:" + "|".join(MONTHS) + r") [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})$"
+    r"^[A-Za-z]+ ((?:" + "|".join(MONTHS) + r") [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})\z"
 )
 TIME_FORMAT = "MMM d HH:mm:ss Z yyyy"
 
@@ -76,7 +76,11 @@ def parse_time(c: Column | str) -> Column:
     written with different offsets gives one value.
     """
     body = F.regexp_extract(_col(c), TIME_TEXT_PATTERN, 1)
-    return F.when(body != "", F.try_to_timestamp(body, F.lit(TIME_FORMAT)))
+    offset = F.substring(body, -10, 5)  # '+hhmm'; any four digits, so it is applied here and not by the parser
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 4, 2).try_cast("int")
+    in_utc = F.try_to_timestamp(F.regexp_replace(body, "[+-][0-9]{4}", "+0000"), F.lit(TIME_FORMAT))
+    instant = F.timestamp_add("MINUTE", F.when(offset.startswith("-"), minutes).otherwise(-minutes), in_utc)
+    return F.when(body != "", instant)
 
 
 def time_is_unreadable(c: Column | str) -> Column:
@@ -115,12 +119,14 @@ def has_text(c: Column | str) -> Column:
 
 
 def message_id_order(c: Column | str) -> list[Column]:
-    """Sort keys for message ids: decimal integers by value first, then the rest by text."""
+    """Sort keys for message ids: decimal integers of any length by value first, then the rest by text."""
     c = _col(c)
-    is_number = F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
+    is_number = F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
+    digits = F.when(is_number, F.regexp_replace(c, "^0+", ""))
     return [
         F.when(is_number, F.lit(0)).otherwise(F.lit(1)).asc(),
-        F.when(is_number, c.cast("decimal(38,0)")).asc_nulls_last(),
+        F.char_length(digits).asc_nulls_last(),
+        digits.asc_nulls_last(),
         c.asc_nulls_first(),
     ]
 

@@ -21,7 +21,7 @@ from supportlens.plans.training import VALID_REQUESTS_SQL, naive_bayes_scores_sq
 from supportlens.sources.csv_export import land_csv_export
 from supportlens.sources.files import write_table
 from supportlens.sources.landing import land
-from supportlens.sources.tables import CATEGORY_TERMS, PREDICT_REQUESTS, RAW_MESSAGES, read_table, table_path
+from supportlens.sources.tables import CATEGORY_TERMS, PREDICT_REQUESTS, RAW_MESSAGES, read_table
 from supportlens.workspace import scratch_path, stable_path
 
 log = logging.getLogger(__name__)
@@ -73,14 +73,11 @@ def predict_job(model_path: str, requests: DataFrame, scored_path: str, rejected
 def land_raw_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the raw export once as a committed table and return its rows.
 
-    The landing place is derived from the source path, so every rerun finds
-    the committed copy and skips the write; the second call below is such a
-    rerun.
+    The landing place is derived from the source's files, so a rerun finds the
+    committed copy and skips the write, and a changed source is landed anew.
     """
-    target = stable_path(spark, "landed_raw_messages", table_path(tables_dir, RAW_MESSAGES))
     raw = read_table(spark, tables_dir, RAW_MESSAGES)
-    land(raw, target)
-    return land(raw, target)
+    return land(raw, stable_path(spark, "landed_raw_messages", raw))
 
 
 LAND_RAW_EXPORT_SQL = "SELECT * FROM raw_messages"
@@ -93,8 +90,7 @@ def raw_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     the later stages overwrite their own tables on every run.
     """
     root = scratch_path(spark, "pipeline")
-    landed_path = stable_path(spark, "landed_raw_messages", table_path(tables_dir, RAW_MESSAGES))
-    landed = land(read_table(spark, tables_dir, RAW_MESSAGES), landed_path)
+    landed = land_raw_export(spark, tables_dir)
     curated = write_table(C.curate(landed), f"{root}/curated")
     candidates = L.load_candidates(read_table(spark, tables_dir, CATEGORY_TERMS))
     labeled = label_job(spark, curated, candidates, f"{root}/labeled")

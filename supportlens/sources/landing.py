@@ -5,7 +5,8 @@ the output committer writes only after every file is in place. Landing is
 idempotent:
 
 * a committed target is left alone and read back;
-* a missing or empty target is written; hidden entries only (such as the
+* a missing target is written beside its place and moved there when complete;
+* an empty target is written; hidden entries only (such as the
   `_temporary` folder a write leaves when it stops before committing) count
   as empty;
 * a target holding data files but no marker (a write stopped while
@@ -18,6 +19,8 @@ if the stop left data files behind), gives exactly the rows of one clean run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supportlens.workspace import file_system
@@ -56,7 +59,15 @@ def land(df: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
         raise UncommittedTargetError(
             f"{target} holds files but no {COMMIT_MARKER} marker; land with overwrite=True to replace it"
         )
-    df.write.mode("overwrite").parquet(target)
+    if state == "missing":
+        # Files appear at the target all at once, so a stop while committing leaves nothing there.
+        staging = f"{target.rstrip('/')}.landing-{uuid.uuid4().hex}"
+        df.write.parquet(staging)
+        fs, source = file_system(spark, staging)
+        if not fs.rename(source, file_system(spark, target)[1]) and not is_committed(spark, target):
+            raise UncommittedTargetError(f"{staging} could not be moved to {target}")
+    else:
+        df.write.mode("overwrite").parquet(target)
     if not is_committed(spark, target):
         # the session's committer writes no marker; the write finished, so add it
         fs, p = file_system(spark, target)

@@ -36,16 +36,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stable_path(spark: SparkSession, name: str, source: str) -> str:
-    """A location that is the same on every run for the same `source`.
+def stable_path(spark: SparkSession, name: str, source: DataFrame) -> str:
+    """A location that is the same on every run for the same files of `source`.
 
     Used for idempotent landings: a rerun finds the committed copy and skips
-    it. It sits under the configured `spark.checkpoint.dir` itself (not the
+    it, while a source whose files changed (name, size or time) gets a new
+    place. It sits under the configured `spark.checkpoint.dir` itself (not the
     per-application folder beneath it), so it outlives one application.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    digest = hashlib.sha256(source.encode("utf-8")).hexdigest()[:20]
-    return f"{root.rstrip('/')}/{name}-{digest}"
+    digest = hashlib.sha256()
+    for file in sorted(source.inputFiles()):
+        fs, path = file_system(spark, file)
+        status = fs.getFileStatus(path)
+        digest.update(f"{file}\0{status.getLen()}\0{status.getModificationTime()}\n".encode())
+    return f"{root.rstrip('/')}/{name}-{digest.hexdigest()[:20]}"
 
 
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:

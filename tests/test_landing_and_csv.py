@@ -98,8 +98,18 @@ def test_landing_job_reruns_reuse_the_committed_copy(spark, small_dir):
     from supportlens.workspace import stable_path
 
     first = jobs.land_raw_export(spark, small_dir)
-    target = stable_path(spark, "landed_raw_messages", table_path(small_dir, RAW_MESSAGES))
+    target = stable_path(spark, "landed_raw_messages", spark.read.parquet(table_path(small_dir, RAW_MESSAGES)))
     files = sorted(os.listdir(target.replace("file:", "")))
     again = jobs.land_raw_export(spark, small_dir)
     assert sorted(os.listdir(target.replace("file:", ""))) == files
     assert again.count() == first.count() == spark.read.parquet(table_path(small_dir, RAW_MESSAGES)).count()
+
+
+def test_a_changed_source_is_landed_anew(spark, scratch):
+    from supportlens.plans import jobs
+
+    path = os.path.join(scratch, "raw_messages.parquet")
+    spark.range(10).selectExpr("cast(id as string) AS message_id").write.parquet(path)
+    assert jobs.land_raw_export(spark, scratch).count() == 10
+    spark.range(25).selectExpr("cast(id as string) AS message_id").write.mode("overwrite").parquet(path)
+    assert jobs.land_raw_export(spark, scratch).count() == 25

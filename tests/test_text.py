@@ -124,3 +124,30 @@ def test_utc_days_do_not_depend_on_the_session_zone(spark, small_dir):
         assert_same_rows(counts, small_dir, labeling.DAILY_CATEGORY_COUNTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_times_and_ids_at_the_edges(spark):
+    rows = [
+        ("Tue Mar 03 22:10:47 +0000 2026", 0),
+        ("Tue Mar 03 22:10:47 +0000 2026\n", None),
+        ("Wed Mar 04 18:10:47 +2000 2026", 0),
+        ("Tue Mar 03 17:10:47 -0500 2026", 0),
+    ]
+    df = spark.createDataFrame(rows, "t string, off int")
+    got = [r[0] for r in df.select(F.unix_timestamp(T.parse_time("t"))).collect()]
+    assert got == [1772575847 if off == 0 else None for _, off in rows]
+    ids = ["9" * 40, "x", "0012", "7", "1" + "0" * 40, None]
+    df = spark.createDataFrame([(i,) for i in ids], "i string")
+    assert [r.i for r in df.orderBy(*T.message_id_order("i")).collect()] == ["7", "0012", "9" * 40, "1" + "0" * 40, None, "x"]
+
+
+def test_requests_with_trailing_text_and_repeated_keys(spark):
+    from supportlens.functions.requests import parse_request
+
+    cases = {
+        '{"text": "a"} x': None, '{"text":"a"}}': None, '{"text":"a"},{"text":"b"}': None, '{"text":"a"}': "a",
+        '{"x":1,"x":2,"text":"a"}': "a", ' {"text":""} ': "", '[{"text":"a"}]': None, '{"text":3}': None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "p string")
+    got = {r.p: (r.q.valid, r.q.text) for r in df.select("p", parse_request(F.col("p")).alias("q")).collect()}
+    assert got == {k: (v is not None, v) for k, v in cases.items()}

@@ -37,3 +37,11 @@ def test_roots(spark, monkeypatch, forced_split):
     want = _walk({m: parents.get(m) for m, _ in rows})
     assert got == {m: (r if r is not None else m) for m, r in want.items()}
     assert got["c39"] == "c0" and got["f7"] == "hub" and got["child"] == "orphan" and got["solo"] == "solo"
+
+
+def test_a_cycle_takes_its_smallest_id(spark):
+    # made-up replies: two cycles, one with a tail of smaller ids, and a chain beside them
+    rows = [("b", "c"), ("c", "d"), ("d", "b"), ("a", "b"), ("aa", "a"), ("x", "y"), ("y", "x"), ("m", None), ("n", "m")]
+    df = spark.createDataFrame(rows, "message_id string, in_reply_to string")
+    got = {r.message_id: r.root for r in thread_roots(df).collect()}
+    assert got == {"a": "b", "aa": "b", "b": "b", "c": "b", "d": "b", "x": "x", "y": "x", "m": "m", "n": "m"}
