@@ -3,8 +3,7 @@
 Distinct counts use HyperLogLog++ (`approx_count_distinct`), quantiles the
 Greenwald-Khanna summary behind `percentile_approx`; both merge partial
 states from every task, so no task ever holds a whole group. Heavy hitters
-use mergeable Misra-Gries summaries: each task keeps at most `counters`
-candidates, and the summaries of all tasks are added together.
+use Spark's frequent-items sketch.
 """
 
 from __future__ import annotations
@@ -37,49 +36,19 @@ def approx_quantiles(
     return row.select(F.inline(F.array(*parts)))
 
 
-def _misra_gries_summary(col: str, counters: int):
-    """The per-task summary function, self-contained so Spark ships it by value.
-
-    It keeps at most `counters` candidates: after each Arrow batch's exact
-    counts are added, every count drops by the (counters + 1)-th largest and
-    non-positive ones are removed (a mergeable Misra-Gries summary). A last
-    row carries the task's row count.
-    """
-
-    def summarize(batches):
-        import pandas
-
-        summary = pandas.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[col]
-            total += len(values)
-            summary = summary.add(values.dropna().value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pandas.DataFrame(
-            {"key": summary.index.astype(object), "n": summary.values.astype("int64"), "is_total": False}
-        )
-        last = pandas.DataFrame({"key": [None], "n": [total], "is_total": [True]})
-        yield pandas.concat([out, last], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Values of `col` with at least `share` of all rows, with estimated counts.
 
-    Every value with at least share * N rows is reported, none with fewer than
-    share * N - N / (counters + 1), and each estimate is at most N / (counters + 1)
-    below the true count. Null values are counted in N but never reported.
+    One pass with a frequent-items sketch of `counters` items per task, whose
+    estimates are within 3.5 / counters of all rows. Every value with at least
+    share * N rows is reported, none with fewer than (share - 7 / counters) * N.
+    Null values count in N but are never reported.
     """
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _misra_gries_summary(col, counters), "key string, n long, is_total boolean"
+    least = share - 3.5 / counters
+    top = F.expr(f"approx_top_k({col}, {int(1 / least) + 2}, {counters})")
+    row = df.agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    return (
+        row.select("total", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= least * F.col("total")))
+        .select(F.col("item").alias(col), F.col("count").cast("double").alias("approx_rows"))
     )
-    merged = summaries.groupBy("is_total", "key").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("is_total")).agg(F.sum("n"))
-    slack = 1.0 / (counters + 1)
-    return merged.where(
-        ~F.col("is_total") & (F.col("n") >= (share - slack) * total.scalar())
-    ).select(F.col("key").alias(col), F.col("n").cast("double").alias("approx_rows"))

@@ -334,7 +334,7 @@ def approx_author_volume_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_heavy_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Authors writing at least 1% of all rows, from merged Misra-Gries summaries."""
+    """Authors writing at least 1% of all rows, from a frequent-items sketch."""
     return K.heavy_hitters(_raw(spark, tables_dir).select("author_id"), "author_id", share=0.01)
 
 

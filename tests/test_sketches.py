@@ -31,11 +31,11 @@ def test_heavy_hitters(spark):
     df = _skewed(spark)
     n = df.count()
     exact = {r.author_id: r.n for r in df.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    got = {r.author_id: r.approx_rows for r in K.heavy_hitters(df, "author_id", share=0.01, counters=200).collect()}
+    got = {r.author_id: r.approx_rows for r in K.heavy_hitters(df, "author_id", share=0.01).collect()}
     must = {a for a, c in exact.items() if c >= 0.01 * n}
     assert must <= set(got)
-    assert all(exact[a] >= 0.01 * n - n / 201 for a in got)
-    assert all(abs(exact[a] - est) <= n / 201 for a, est in got.items())
+    assert all(exact[a] >= 0.01 * n - 7e-4 * n for a in got)
+    assert all(abs(exact[a] - est) <= 7e-4 * n for a, est in got.items())
 
 
 def test_quantiles_within_rank_error(spark):
