@@ -21,7 +21,8 @@ from supportlens.llm.words import blocks
 from supportlens.workspace import materialize
 
 TABLE_WORDS = 100_000  # most words sent to every task with their ids; others are encoded where they occur
-KEPT_WORDS = 500_000  # further words each worker remembers
+KEPT_WORDS = 250_000  # further words a task remembers
+COUNTED_WORDS = 300_000  # distinct words a task counts before it sends them on
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<!\s)(?=[ \n])")
@@ -54,13 +55,13 @@ def _byte_letters() -> list[str]:
 class WordIds(dict):
     """Little-endian 32-bit ids of each piece by key. Unknown keys are encoded when asked for."""
 
-    def __init__(self, tokenizer: str, known: dict[str, bytes] | None = None):
+    def __init__(self, tokenizer: str, known: dict[str, bytes] | None = None, kept: int = KEPT_WORDS):
         super().__init__(known or {})
         self.codec = Tokenizer.from_str(tokenizer)
         self.codec.no_truncation()
         self.codec.no_padding()
         self.letters = _byte_letters()
-        self.most = len(self) + KEPT_WORDS
+        self.most = len(self) + kept
 
     def __missing__(self, key: str) -> bytes:
         text = piece(key)
@@ -98,7 +99,7 @@ class Spelled(dict):
         ids = self.words[key]
         numbers = np.frombuffer(ids, "<u4").tolist()
         value = ids, ",".join(map(str, numbers)).encode(), b"".join([self.pieces[i] for i in numbers])
-        if len(self) < self.words.most:
+        if len(self) < KEPT_WORDS:
             self[key] = value
         return value
 
@@ -116,7 +117,7 @@ def common_words(docs: DataFrame, most: int = TABLE_WORDS) -> DataFrame:
         for block in blocks(batches):
             for text in block.column("text").to_pylist():
                 seen.update(cut(text or ""))
-            if len(seen) > KEPT_WORDS:
+            if len(seen) > COUNTED_WORDS:
                 yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["key", "n"])
                 seen = Counter()
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["key", "n"])
@@ -168,7 +169,7 @@ def _coded(docs: DataFrame, tokenizer_path: str, most: int, digests: bool) -> Da
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in table.columns), strict=True)))
 
     def code(batches):
-        words = Spelled(WordIds(tokenizer, known.value))
+        words = Spelled(WordIds(tokenizer, known.value, kept=0))
         for block in blocks(batches):
             n, a, b = [], [], []
             for text in block.column("text").to_pylist():
@@ -200,7 +201,7 @@ def recode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "token_ids")]
 
     def code(batches):
-        words = Spelled(WordIds(tokenizer, known.value))
+        words = Spelled(WordIds(tokenizer, known.value, kept=0))
         for block in blocks(batches):
             coded = [[words[k] for k in cut(text or "")] for text in block.column("text").to_pylist()]
             ids = [np.frombuffer(b"".join([x[0] for x in c]), "<u4") for c in coded]

@@ -30,8 +30,8 @@ STEPS = 32  # words between truncations of backpropagation
 LANES = 256  # documents read side by side
 FIT_DOCUMENTS = 3_000  # most documents the network's weights are fitted on; counts cover all
 EPOCHS = 2
-HELD_WORDS = 2_000_000  # words a task scores in one go
-COMMON_WORDS = 1_000_000  # words sent to every task with their counts; others are joined
+HELD_WORDS = 1_000_000  # words a task scores in one go
+COMMON_WORDS = 500_000  # words sent to every task with their counts; others are joined
 
 
 def _squash(x: np.ndarray) -> np.ndarray:

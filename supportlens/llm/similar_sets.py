@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.llm import words as W
-from supportlens.llm.filters import matching
+from supportlens.llm.filters import KeyFilter, matching
 from supportlens.llm.graph import components, roots
 from supportlens.workspace import materialize
 
 BAND_RATIO = 1.3  # largest over smallest set size of a band
 TILE_SETS = 256
-BUFFERED = 1 << 20  # signatures a task holds before it merges and sends them
+ATTEMPTS = 4  # ways to deal shingles out to parts before signatures of empty parts are sent
+BUFFERED = 1 << 19  # signatures a task holds before it merges and sends them
 
 
 @lru_cache(maxsize=4096)
@@ -53,14 +54,14 @@ def layout(low: int, high: int, percent: int) -> tuple[int, int, int, int]:
     small set has no shingle at all.
     """
     differences = 2 * high * (100 - percent) // (100 + percent)
-    telling = 3 if differences >= 20 else 8
+    telling = 4 if differences >= 20 else 8
     options = []
     for left_out in range(1, 5):
         for parts in range(left_out + 1, left_out + 5):
             groups = differences // (left_out + 1) + 1
             mean = low / groups * (parts - left_out) / parts
             bare = min(1.0, math.comb(parts, left_out) * math.exp(-mean))
-            spare = math.ceil(1.5 * groups * bare) + 1 if groups >= 8 else 0
+            spare = math.ceil(1.3 * groups * bare) + 1 if groups >= 8 else 0
             cost = (groups + spare) * math.comb(parts, left_out)
             options.append((mean < telling, cost if mean >= telling else -mean, groups + spare, parts, left_out, spare))
     return min(options)[2:]
@@ -78,17 +79,22 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         least = -(-(limits[band - 1] + 1 if band else 1) * percent // 100)
         groups, parts, left_out, spare = layout(least, limits[band], percent)
         cells = groups * parts
-        cell = (W.mix(shingles) % np.uint64(cells)).astype(np.int64)
-        filled = np.bincount(cell, minlength=cells).reshape(groups, parts)
-        content = np.bincount(cell, low_half, cells).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        content = W.mix(content ^ np.bincount(cell, high_half, cells).astype(np.uint64)).reshape(groups, parts)
         subsets = np.array(list(combinations(range(parts), parts - left_out)))
-        bare = filled[:, subsets].sum(axis=2) == 0
-        tag = np.arange(groups * len(subsets), dtype=np.uint64).reshape(groups, -1) + np.uint64(band << 40)
         odd = np.uint64(2) * subsets.astype(np.uint64) + np.uint64(1)
-        made = W.mix((content[:, subsets] * odd).sum(axis=2, dtype=np.uint64) ^ W.mix(tag + np.uint64(1)))
-        # At least spare + 1 groups are nearly equal in both sets, so a set with few bare groups needs no bare subset.
-        found.append(made[~bare] if bare.any(axis=1).sum() <= spare else made.ravel())
+        for attempt in range(ATTEMPTS):
+            cell = (W.mix(shingles + np.uint64(attempt)) % np.uint64(cells)).astype(np.int64)
+            filled = np.bincount(cell, minlength=cells).reshape(groups, parts)
+            content = np.bincount(cell, low_half, cells).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            content = W.mix(content ^ np.bincount(cell, high_half, cells).astype(np.uint64)).reshape(groups, parts)
+            tag = np.arange(groups * len(subsets), dtype=np.uint64).reshape(groups, -1) + np.uint64((band * ATTEMPTS + attempt + 1) << 40)
+            made = W.mix((content[:, subsets] * odd).sum(axis=2, dtype=np.uint64) ^ W.mix(tag))
+            bare = filled[:, subsets].sum(axis=2) == 0
+            # At least spare + 1 groups are nearly equal in both sets, so a match shows without bare subsets if
+            # either set has few of them. Two sets with many both go on to the next way to deal out shingles.
+            enough = bare.any(axis=1).sum() <= spare
+            found.append(made[~bare] if enough or attempt < ATTEMPTS - 1 else made.ravel())
+            if enough:
+                break
     return np.concatenate(found)
 
 
@@ -140,15 +146,41 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
+def shared_shingles(docs: DataFrame, width: int, rate: int) -> KeyFilter:
+    """Of every `rate`-th shingle by hash, those that more than one set holds."""
+
+    def count(batches):
+        for _, sets, ids in _sets(batches, width):
+            _, distinct = np.unique(ids, return_index=True)
+            some = np.concatenate([sets[i][sets[i] % np.uint64(rate) == 0] for i in distinct])
+            found, n = np.unique(some, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n > 1)], ["shingle", "twice"])
+
+    rows = docs.mapInArrow(count, "shingle long, twice boolean").groupBy("shingle")
+    rows = rows.agg((F.max("twice") | (F.count("*") > 1)).alias("shared")).where("shared")
+    return KeyFilter.build(rows.select("shingle"))
+
+
 def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links that connect all sets sharing a signature. Each task sends one row per signature at most."""
+    """Links that connect all sets sharing a signature. Each task sends one row per signature at most.
+
+    A set can only have a partner if at most 100 - `percent` % of its shingles
+    are its own. A part of the shingles, larger than that share, is counted
+    first, and sets with too many of their own send no signatures.
+    """
+    rate = 1 << int(math.log2(100 / (1.2 * max(1, 100 - percent))))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_shingles(docs, width, rate))
+
+    def alone(shingles: np.ndarray) -> bool:
+        own = ~shared.value.holds(shingles[shingles % np.uint64(rate) == 0])
+        return 100 * own.sum() > (100 - percent) * len(shingles)
 
     def emit(batches):
         keys, ids, held = [], [], 0
         for _, sets, set_ids in _sets(batches, width):
             _, distinct = np.unique(set_ids, return_index=True)
             for i in distinct:
-                if len(sets[i]):
+                if len(sets[i]) and not alone(sets[i]):
                     keys.append(signatures(sets[i], percent))
                     ids.append(np.full(len(keys[-1]), set_ids[i]))
                     held += len(keys[-1])
