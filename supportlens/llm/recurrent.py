@@ -307,7 +307,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
             columns = [
                 pa.array(row + np.arange(many)), pa.concat_arrays(ids), pa.array(np.diff(first)),
                 pa.array(np.bincount(owner, listed, many).astype(np.int64)),
-                pa.array(np.bincount(owner, weight, many)), pa.array(np.bincount(owner[outside], weight[outside], many)),
+                pa.array(np.bincount(owner, weight, many), pa.float64()), pa.array(np.bincount(owner[outside], weight[outside], many), pa.float64()),
                 pa.array(np.bincount(owner[outside], minlength=many)), pa.array(model.network.score(symbols, first) / np.log(10)), rare,
             ]
             row += many
