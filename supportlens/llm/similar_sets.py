@@ -218,11 +218,12 @@ def exact_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width:
     groups = candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles"))
     members = materialize(candidates.join(groups, "component").withColumnRenamed("node", "set_id"))
     keys = sets.groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(members, "set_id", "left_semi")
-    texts = matching(docs.select("doc_id", "text", "text_key").where("text IS NOT NULL"), "text_key", keys.select("text_key"))
+    wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter.build(keys.select("text_key")))
 
     def read(batches):
         sent = set()
-        for _, found, ids in _sets(batches, width):
+        some = (b.filter(pa.array(wanted.value.holds(b.column("text_key").to_numpy()))) for b in batches)
+        for _, found, ids in _sets(some, width):
             fresh = [i for i, s in enumerate(ids.tolist()) if s and s not in sent and not sent.add(s)]
             data = pa.array([found[i].tobytes() for i in fresh], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(ids[fresh], pa.int64()), data], ["set_id", "shingles"])
@@ -235,7 +236,7 @@ def exact_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width:
         tied = label != np.arange(len(ids))
         return pd.DataFrame({"a": ids[tied], "b": ids[label[tied]]})
 
-    rows = texts.mapInArrow(read, "set_id long, shingles binary").join(members, "set_id")
+    rows = docs.select("text", "text_key").mapInArrow(read, "set_id long, shingles binary").join(members, "set_id")
     tile = F.pmod(F.hash("set_id"), "tiles")
     pairs = rows.withColumn("tile", tile).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     pairs = pairs.select(
