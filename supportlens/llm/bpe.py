@@ -10,9 +10,11 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -104,6 +106,18 @@ class Spelled(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> WordIds:
+    """The encoder of a Python worker; its later tasks find the words that earlier ones met."""
+    return WordIds(tokenizer)
+
+
+@lru_cache(maxsize=1)
+def speller(tokenizer: str, known: Broadcast) -> Spelled:
+    """As `encoder`, for round trips with a table of known words."""
+    return Spelled(WordIds(tokenizer, known.value, kept=0))
+
+
 def read_tokenizer(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -169,7 +183,7 @@ def _coded(docs: DataFrame, tokenizer_path: str, most: int, digests: bool) -> Da
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in table.columns), strict=True)))
 
     def code(batches):
-        words = Spelled(WordIds(tokenizer, known.value, kept=0))
+        words = speller(tokenizer, known)
         for block in blocks(batches):
             n, a, b = [], [], []
             for text in block.column("text").to_pylist():
@@ -201,7 +215,7 @@ def recode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "token_ids")]
 
     def code(batches):
-        words = Spelled(WordIds(tokenizer, known.value, kept=0))
+        words = speller(tokenizer, known)
         for block in blocks(batches):
             coded = [[words[k] for k in cut(text or "")] for text in block.column("text").to_pylist()]
             ids = [np.frombuffer(b"".join([x[0] for x in c]), "<u4") for c in coded]

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supportlens.llm.bpe import WordIds, read_tokenizer
+from supportlens.llm.bpe import encoder, read_tokenizer
 from supportlens.llm.words import blocks
 from supportlens.workspace import materialize
 
@@ -73,7 +73,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     tokenizer = read_tokenizer(tokenizer_path)
 
     def write(batches):
-        words = WordIds(tokenizer)
+        words = encoder(tokenizer)
         kind = np.uint16 if max(words.codec.get_vocab_size() - 1, end_id) < 1 << 16 else np.uint32
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
