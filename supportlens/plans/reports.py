@@ -7,7 +7,7 @@ anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supportlens.functions import text as T
@@ -344,9 +344,9 @@ def first_responses(raw: DataFrame) -> DataFrame:
 
     A customer message is an inbound message id with a readable time (its earliest, and
     its smallest clean text, when repeated); a reply is an outbound row of a brand account
-    naming it in `in_reply_to` with a readable time, and the first reply is the earliest.
-    Both sides are reduced to one row per message id before they are joined, so the join
-    has no hot key.
+    naming it in `in_reply_to` with a readable time not before the message's, and the
+    first reply is the earliest. Before the join, messages are reduced to one row per id
+    and replies to one row per message and reply time.
     """
     when = T.parse_time("created_at")
     asked = (
@@ -359,11 +359,14 @@ def first_responses(raw: DataFrame) -> DataFrame:
         "author_id", F.col("in_reply_to").alias("message_id"), when.alias("replied_at")
     )
     brand_replies = attach_by_key(replies, brands, "author_id", how="left_semi")
-    first = brand_replies.groupBy("message_id").agg(
-        F.min("replied_at").alias("replied_at"),
-        F.min_by("author_id", F.struct("replied_at", "author_id")).alias("author_id"),
-    )
-    return asked.join(first, "message_id").select(
+    timed = brand_replies.groupBy("message_id", "replied_at").agg(F.min("author_id").alias("author_id"))
+    first = (
+        timed.join(asked, "message_id")
+        .where(F.col("replied_at") >= F.col("asked_at"))
+        .groupBy("message_id", "asked_at", "clean_text")
+        .agg(F.min("replied_at").alias("replied_at"), F.min_by("author_id", "replied_at").alias("author_id"))
+    )
+    return first.select(
         "message_id",
         "author_id",
         "asked_at",
@@ -409,7 +412,7 @@ WITH asked AS (SELECT message_id, min({S.parse_time('created_at')}) AS asked_at,
              WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL AND {S.parse_time('created_at')} IS NOT NULL
                AND author_id IN (SELECT author_id FROM {S.brands()})),
      fr AS (SELECT message_id, min(replied_at) AS replied_at, arg_min(author_id, (replied_at, author_id)) AS author_id
-            FROM rep GROUP BY 1)
+            FROM rep JOIN asked USING (message_id) WHERE replied_at >= asked_at GROUP BY 1)
 SELECT author_id, CAST(asked_at AS DATE) AS utc_date, {S.keyword_category('clean_text')} AS category,
        epoch(replied_at) - epoch(asked_at) AS seconds
 FROM asked JOIN fr USING (message_id)
@@ -471,28 +474,39 @@ FROM roots r JOIN flagged f USING (message_id) GROUP BY 1
 
 # The first @handle in a message: letters, digits and '_'.
 MENTION_PATTERN = r"@([A-Za-z0-9_]+)"
+FIRST_HANDLE_SQL = f"lower(nullif(regexp_extract(text, '{MENTION_PATTERN}', 1), ''))"
+
+
+def _first_handle() -> Column:
+    """The first @handle of a message in lower case, as customers spell handles either way."""
+    return F.lower(F.nullif(F.regexp_extract("text", MENTION_PATTERN, 1), F.lit("")))
+
+
+def _brand_handles(raw: DataFrame, name: str) -> DataFrame:
+    """Ids of brand accounts in lower case, one row each, in column `name`."""
+    return C.brand_authors(raw).where(F.col("author_id").isNotNull()).select(F.lower("author_id").alias(name)).distinct()
 
 
 def unanswered_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per brand mentioned and UTC day: customer messages, those the brand answered, and the rest.
 
     A customer message is an inbound message id; its mentioned brand is the first
-    @handle in its text when that handle is a brand account's id. It is answered
+    @handle in its text when that handle is a brand account's id, whatever the case
+    of its letters; `author_id` is that id in lower case. It is answered
     when that brand wrote an outbound row naming it in `in_reply_to`. Repeated ids
     count once (smallest handle, earliest readable time).
     """
     raw = _raw(spark, tables_dir)
-    handle = F.nullif(F.regexp_extract("text", MENTION_PATTERN, 1), F.lit(""))
     messages = (
         raw.where(T.flag_is_true("inbound"))
         .groupBy("message_id")
-        .agg(F.min(handle).alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at"))
+        .agg(F.min(_first_handle()).alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at"))
     )
-    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id")
+    brands = _brand_handles(raw, "author_id")
     mentioned = attach_by_key(messages, brands, "author_id", how="left_semi")
     answers = (
         raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull())
-        .select(F.col("in_reply_to").alias("message_id"), "author_id", F.lit(True).alias("answered"))
+        .select(F.col("in_reply_to").alias("message_id"), F.lower("author_id").alias("author_id"), F.lit(True).alias("answered"))
         .distinct()
     )
     joined = mentioned.join(answers, ["message_id", "author_id"], "left")
@@ -505,16 +519,16 @@ def unanswered_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 UNANSWERED_BY_BRAND_SQL = f"""
-WITH m AS (SELECT message_id, min(nullif(regexp_extract(text, '{MENTION_PATTERN}', 1), '')) AS author_id,
+WITH m AS (SELECT message_id, min({FIRST_HANDLE_SQL}) AS author_id,
                   min({S.parse_time('created_at')}) AS created_at
            FROM raw_messages WHERE {S.is_true('inbound')} GROUP BY 1),
-     a AS (SELECT DISTINCT in_reply_to AS message_id, author_id FROM raw_messages
+     a AS (SELECT DISTINCT in_reply_to AS message_id, lower(author_id) AS author_id FROM raw_messages
            WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL)
 SELECT m.author_id, CAST(m.created_at AS DATE) AS utc_date, count(*) AS n_messages,
        count(a.message_id) AS n_answered, count(*) - count(a.message_id) AS n_unanswered,
        (count(*) - count(a.message_id)) / count(*) AS share_unanswered
 FROM m LEFT JOIN a ON a.message_id = m.message_id AND a.author_id = m.author_id
-WHERE m.author_id IN (SELECT author_id FROM {S.brands()})
+WHERE m.author_id IN (SELECT lower(author_id) FROM {S.brands()})
 GROUP BY 1, 2
 """
 
@@ -530,26 +544,27 @@ def brand_reply_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     Per brand mentioned first in a customer message and UTC hour with activity:
     n_asked (messages asked that hour), n_answered (messages whose first reply
     by that brand came that hour) and backlog (asked so far minus answered so
-    far, at the end of the hour). Messages and replies need readable times.
+    far, at the end of the hour). Messages and replies need readable times, and
+    a reply dated before its message is no answer. `author_id` is in lower case.
     Each message adds one row when asked and one when answered, and the
     running sum is over one brand's hours, so no step grows with wait times.
     """
     raw = _raw(spark, tables_dir)
     when = T.parse_time("created_at")
-    handle = F.nullif(F.regexp_extract("text", MENTION_PATTERN, 1), F.lit(""))
     asked = (
         raw.where(T.flag_is_true("inbound") & when.isNotNull())
         .groupBy("message_id")
-        .agg(F.min(handle).alias("author_id"), F.min(when).alias("asked_at"))
+        .agg(F.min(_first_handle()).alias("author_id"), F.min(when).alias("asked_at"))
     )
-    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id")
+    brands = _brand_handles(raw, "author_id")
     asked = attach_by_key(asked, brands, "author_id", how="left_semi")
     replies = (
         raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull())
-        .groupBy(F.col("in_reply_to").alias("message_id"), "author_id")
-        .agg(F.min(when).alias("replied_at"))
+        .select(F.col("in_reply_to").alias("message_id"), F.lower("author_id").alias("author_id"), when.alias("replied_at"))
+        .distinct()
     )
-    answered = asked.join(replies, ["message_id", "author_id"])
+    answered = asked.join(replies, ["message_id", "author_id"]).where(F.col("replied_at") >= F.col("asked_at"))
+    answered = answered.groupBy("message_id", "author_id").agg(F.min("replied_at").alias("replied_at"))
     events = asked.select("author_id", _hour("asked_at").alias("hour"), F.lit(1).alias("a"), F.lit(0).alias("r"))
     events = events.unionByName(
         answered.select("author_id", _hour("replied_at").alias("hour"), F.lit(0).alias("a"), F.lit(1).alias("r"))
@@ -562,14 +577,14 @@ def brand_reply_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BRAND_REPLY_BACKLOG_SQL = f"""
-WITH m AS (SELECT message_id, min(nullif(regexp_extract(text, '{MENTION_PATTERN}', 1), '')) AS author_id,
+WITH m AS (SELECT message_id, min({FIRST_HANDLE_SQL}) AS author_id,
                   min({S.parse_time('created_at')}) AS asked_at
            FROM raw_messages WHERE {S.is_true('inbound')} AND {S.parse_time('created_at')} IS NOT NULL GROUP BY 1),
-     asked AS (SELECT * FROM m WHERE author_id IN (SELECT author_id FROM {S.brands()})),
-     rep AS (SELECT in_reply_to AS message_id, author_id, min({S.parse_time('created_at')}) AS replied_at
-             FROM raw_messages
-             WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL AND {S.parse_time('created_at')} IS NOT NULL
-             GROUP BY 1, 2),
+     asked AS (SELECT * FROM m WHERE author_id IN (SELECT lower(author_id) FROM {S.brands()})),
+     r AS (SELECT in_reply_to AS message_id, lower(author_id) AS author_id, {S.parse_time('created_at')} AS replied_at
+           FROM raw_messages WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL),
+     rep AS (SELECT message_id, author_id, min(replied_at) AS replied_at FROM r JOIN asked USING (message_id, author_id)
+             WHERE replied_at >= asked_at GROUP BY 1, 2),
      ev AS (SELECT author_id, date_trunc('hour', asked_at) AS hour, 1 AS a, 0 AS r FROM asked
             UNION ALL
             SELECT a.author_id, date_trunc('hour', r.replied_at), 0, 1 FROM asked a JOIN rep r USING (message_id, author_id)),
@@ -593,21 +608,21 @@ def repeat_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages mention first. Its first message is the earliest (readable time,
     smallest id on ties); the contact repeats when the customer wrote to the
     same brand again after it and before that brand's first reply to it (or
-    at all, when the brand never replied). Per brand and UTC week (Monday) of
-    the first message: n_contacts, n_repeat and share_repeat.
+    at all, when the brand never replied; a reply dated before the message is
+    none). Per brand (in lower case) and UTC week (Monday) of the first
+    message: n_contacts, n_repeat and share_repeat.
 
     Every step is an aggregate per message or per contact; the one join of
     messages to their contact splits out contacts with very many messages.
     """
     raw = _raw(spark, tables_dir)
     when = T.parse_time("created_at")
-    handle = F.nullif(F.regexp_extract("text", MENTION_PATTERN, 1), F.lit(""))
     per_message = (
         raw.where(T.flag_is_true("inbound") & when.isNotNull() & F.col("author_id").isNotNull())
         .groupBy("message_id")
-        .agg(F.min("author_id").alias("customer"), F.min(handle).alias("brand"), F.min(when).alias("asked_at"))
+        .agg(F.min("author_id").alias("customer"), F.min(_first_handle()).alias("brand"), F.min(when).alias("asked_at"))
     )
-    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select(F.col("author_id").alias("brand"))
+    brands = _brand_handles(raw, "brand")
     messages = attach_by_key(per_message, brands, "brand", how="left_semi").withColumn(
         "contact", F.struct("customer", "brand")
     )
@@ -618,12 +633,19 @@ def repeat_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     replies = (
         raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull())
-        .groupBy(F.col("in_reply_to").alias("first_message"), F.col("author_id").alias("brand"))
-        .agg(F.min(when).alias("replied_at"))
+        .select(F.col("in_reply_to").alias("first_message"), F.lower("author_id").alias("brand"), when.alias("replied_at"))
+        .distinct()
+    )
+    answers = (
+        (firsts["first_message"] == replies["first_message"])
+        & (firsts["contact.brand"] == replies["brand"])
+        & (replies["replied_at"] >= firsts["first_at"])
+    )
+    contacts = (
+        firsts.join(replies, answers, "left")
+        .groupBy("contact", "first_at", "n_messages")
+        .agg(F.min("replied_at").alias("replied_at"))
     )
-    contacts = firsts.join(
-        replies, (firsts["first_message"] == replies["first_message"]) & (firsts["contact.brand"] == replies["brand"]), "left"
-    ).select(firsts["contact"], "first_at", "n_messages", "replied_at")
     followed = attach_by_key(messages.select("contact", "asked_at"), contacts, "contact", how="inner", weight="n_messages")
     repeated = (
         followed.where(
@@ -644,18 +666,18 @@ def repeat_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 REPEAT_CONTACTS_SQL = f"""
 WITH m AS (SELECT message_id, min(author_id) AS customer,
-                  min(nullif(regexp_extract(text, '{MENTION_PATTERN}', 1), '')) AS brand,
+                  min({FIRST_HANDLE_SQL}) AS brand,
                   min({S.parse_time('created_at')}) AS asked_at
            FROM raw_messages
            WHERE {S.is_true('inbound')} AND {S.parse_time('created_at')} IS NOT NULL AND author_id IS NOT NULL
            GROUP BY 1),
-     msgs AS (SELECT * FROM m WHERE brand IN (SELECT author_id FROM {S.brands()})),
+     msgs AS (SELECT * FROM m WHERE brand IN (SELECT lower(author_id) FROM {S.brands()})),
      f AS (SELECT customer, brand, min(asked_at) AS first_at, arg_min(message_id, (asked_at, message_id)) AS first_message
            FROM msgs GROUP BY 1, 2),
-     rep AS (SELECT in_reply_to AS first_message, author_id AS brand, min({S.parse_time('created_at')}) AS replied_at
-             FROM raw_messages
-             WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL AND {S.parse_time('created_at')} IS NOT NULL
-             GROUP BY 1, 2),
+     r AS (SELECT in_reply_to AS first_message, lower(author_id) AS brand, {S.parse_time('created_at')} AS replied_at
+           FROM raw_messages WHERE {S.is_false('inbound')} AND in_reply_to IS NOT NULL),
+     rep AS (SELECT first_message, brand, min(replied_at) AS replied_at FROM r JOIN f USING (first_message, brand)
+             WHERE replied_at >= first_at GROUP BY 1, 2),
      c AS (SELECT f.*, rep.replied_at FROM f LEFT JOIN rep USING (first_message, brand)),
      flagged AS (SELECT c.*, EXISTS (SELECT 1 FROM msgs x WHERE x.customer = c.customer AND x.brand = c.brand
                                      AND x.asked_at > c.first_at
