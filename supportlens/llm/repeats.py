@@ -23,10 +23,19 @@ from supportlens.workspace import materialize
 LEAST_WORDS = 50
 GRAM_WORDS = 4
 WINDOW = 20  # successive grams of which one is an anchor
-CROWDED = 100_000  # suffixes with the same next words that are compared in one go
+CROWDED = 20_000  # suffixes with the same next words that one task compares, at least
+MOST_CROWDED = 10_000  # most heads, shared by more suffixes than that, that every task is told of
 
 HEADS_SCHEMA = "head long, n long"
-SUFFIX_SCHEMA = "head long, share int, doc_id long, at int, around binary"
+SUFFIX_SCHEMA = "head long, doc_id long, at int, around binary"
+WINDOW_SCHEMA = "run long, sure boolean, doc_id long, start_word long, end_word long"
+
+
+def _hash_runs(words: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the `length` words from each start."""
+    power, inverse = W._power_table(len(words))[:, : len(words)]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power)])
+    return W.mix((total[start + length] - total[start]) * inverse[start])
 
 
 def _anchors(found: W.Words, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,15 +52,29 @@ def _anchors(found: W.Words, reach: int) -> tuple[np.ndarray, np.ndarray, np.nda
     row = np.searchsorted(found.first, at, "right") - 1
     whole = at + reach <= found.first[row + 1]
     at, row = at[whole], row[whole]
-    power, inverse = W._power_table(len(words))[:, : len(words)]
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power)])
-    return at, row, W.mix((total[at + reach] - total[at]) * inverse[at]).view(np.int64)
+    return at, row, _hash_runs(words, at, reach).view(np.int64)
+
+
+def _runs_around(found: W.Words, at: np.ndarray, row: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(suffix, start, hash) of every run of `least` words that lies around an anchor; runs with other anchors differ."""
+    before = np.arange(WINDOW)
+    start = at[:, None] - before
+    suffix, place = np.nonzero((start >= found.first[row][:, None]) & (start + least <= found.first[row + 1][:, None]))
+    start = start[suffix, place]
+    return suffix, start, W.mix(_hash_runs(found.hashes, start, least) + before[place].astype(np.uint64))
+
+
+def _among(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which keys are in a sorted list."""
+    if not len(listed):
+        return np.zeros(len(keys), bool)
+    return listed[np.minimum(np.searchsorted(listed, keys), len(listed) - 1)] == keys
 
 
 def _repeated_windows(rows: pa.Table, least: int, side: int) -> pa.RecordBatch:
     """Extend suffixes that share a head: the parts of `least` words around each that another one repeats."""
     around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint32).reshape(-1, 2 * side).astype(np.uint64)
-    group = W.mix(rows["head"].to_numpy().view(np.uint64)) + rows["share"].to_numpy().astype(np.uint64)
+    group = W.mix(rows["head"].to_numpy().view(np.uint64))
     left = np.full(len(group), -1)
     right = np.full(len(group), -1)
     for before in range(side + 1):
@@ -72,7 +95,66 @@ def _repeated_windows(rows: pa.Table, least: int, side: int) -> pa.RecordBatch:
     )
 
 
-def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def _stretches(row: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, end) of what runs of equal length cover together."""
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    fresh = np.ones(len(row) + 1, bool)
+    fresh[1:-1] = (row[1:] != row[:-1]) | (start[1:] > start[:-1] + length)
+    return row[fresh[:-1]], start[fresh[:-1]], start[fresh[1:]] + length
+
+
+def _crowded_runs(docs: DataFrame, heads: np.ndarray, least: int, reach: int, limit: int) -> DataFrame:
+    """Repeated runs of `least` words around anchors whose next words are among `heads`.
+
+    Runs are counted first. Those found more than `limit` times are known to
+    every task, which reports them where they occur; the others are brought
+    together by their words, so no group exceeds the limit.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(heads)
+
+    def runs(batches):
+        for block in W.blocks(batches):
+            found = W.split(block.column("text"))
+            at, row, head = _anchors(found, reach)
+            busy = _among(head, sent.value)
+            suffix, start, run = _runs_around(found, at[busy], row[busy], least)
+            yield block, found.first, row[busy][suffix], start, run
+
+    def count(batches):
+        for *_, run in runs(batches):
+            key, n = np.unique(run.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["run", "n"])
+
+    counted = materialize(docs.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n > 1"))
+    often = np.sort(counted.where(F.col("n") > limit).select("run").toArrow()["run"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast((KeyFilter.build(counted.select("run")), often))
+
+    def emit(batches):
+        known, often = shared.value
+        for block, first, row, start, run in runs(batches):
+            listed = known.holds(run)
+            row, start, run = row[listed], start[listed], run[listed].view(np.int64)
+            start = start - first[row]
+            sure = _among(run, often)
+            whole, begin, end = _stretches(row[sure], start[sure], least)
+            apart = W.mix(W.mix(begin) ^ whole.astype(np.uint64)).view(np.int64)  # spreads what needs no partner
+            row, start = row[~sure], start[~sure]
+            columns = [
+                pa.array(np.concatenate([apart, run[~sure]])),
+                pa.array(np.arange(len(whole) + len(row)) < len(whole)),
+                block.column("doc_id").take(pa.array(np.concatenate([whole, row]))),
+                pa.array(np.concatenate([begin, start])),
+                pa.array(np.concatenate([end, start + least])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["run", "sure", "doc_id", "start_word", "end_word"])
+
+    same = F.count("*").over(Window.partitionBy("run"))
+    found = docs.mapInArrow(emit, WINDOW_SCHEMA).withColumn("same", same)
+    return found.where("sure OR same > 1").select("doc_id", "start_word", "end_word")
+
+
+def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, crowded: int = CROWDED) -> DataFrame:
     """Every stretch of a document made of runs of `least_words` words that occur elsewhere too.
 
     Returns `doc_id`, `start_word`, `end_word` (counted in words from 0, end
@@ -81,8 +163,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     with the same `doc_id` are reported together. Null, empty and shorter texts
     have no passages. Other columns are ignored.
 
-    Where more than 100,000 suffixes go on with the same words, they are
-    compared in groups of about that size, so no task holds them all.
+    Where more than `crowded` suffixes (in large corpora, a ten-thousandth of
+    all) go on with the same words, whole runs are counted instead of compared
+    in one task; the result is the same.
     """
     side = WINDOW - 1
     reach = least_words - side
@@ -97,38 +180,31 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
 
     repeated = materialize(docs.mapInArrow(heads, HEADS_SCHEMA).groupBy("head").agg(F.sum("n").alias("n")).where("n > 1"))
     known = KeyFilter.build(repeated.select("head"))
-    crowded = repeated.where(F.col("n") > CROWDED).orderBy("head").toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (known, crowded["head"].to_numpy(np.int64), np.ceil(crowded["n"].to_numpy(float) / CROWDED).astype(np.int64))
-    )
+    limit = max(crowded, (repeated.agg(F.sum("n")).first()[0] or 0) // MOST_CROWDED)
+    busy = np.sort(repeated.where(F.col("n") > limit).select("head").toArrow()["head"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast((known, busy))
 
     def suffixes(batches):
-        known, busy, shares = shared.value
+        known, busy = shared.value
         for block in W.blocks(batches):
             found = W.split(block.column("text"))
             at, row, head = _anchors(found, reach)
-            listed = known.holds(head)
+            listed = known.holds(head) & ~_among(head, busy)
             at, row, head = at[listed], row[listed], head[listed]
             short = np.concatenate([(found.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(1, np.uint32)])
             offset = np.concatenate([np.arange(-side, 0), np.arange(reach, reach + side)]).astype(np.int64)
             place = at[:, None] + offset
             outside = (place < found.first[row][:, None]) | (place >= found.first[row + 1][:, None])
             around = short[np.where(outside, len(short) - 1, place)]
-            share = np.zeros(len(at), np.int64)
-            if len(busy):
-                index = np.minimum(np.searchsorted(busy, head), len(busy) - 1)
-                spread = W.mix(found.hashes[found.first[row]]) % shares[index].astype(np.uint64)
-                share = np.where(busy[index] == head, spread.astype(np.int64), 0)
             data = pa.Array.from_buffers(pa.binary(8 * side), len(at), [None, pa.py_buffer(around.tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(head, pa.int64()),
-                    pa.array(share.astype(np.int32)),
                     block.column("doc_id").take(pa.array(row)),
                     pa.array((at - found.first[row]).astype(np.int32)),
                     data.cast(pa.binary()),
                 ],
-                ["head", "share", "doc_id", "at", "around"],
+                ["head", "doc_id", "at", "around"],
             )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +222,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         if rest is not None and rest.num_rows:
             yield _repeated_windows(rest, least_words, side)
 
-    sorted_suffixes = docs.mapInArrow(suffixes, SUFFIX_SCHEMA).repartition("head", "share").sortWithinPartitions("head")
+    sorted_suffixes = docs.mapInArrow(suffixes, SUFFIX_SCHEMA).repartition("head").sortWithinPartitions("head")
     spans = sorted_suffixes.mapInArrow(extend, "doc_id long, start_word long, end_word long")
+    if len(busy):
+        spans = spans.union(_crowded_runs(docs, busy, least_words, reach, limit))
     before = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     reached = F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.when(F.col("start_word") <= reached, 0).otherwise(1)

@@ -101,7 +101,8 @@ def test_components_by_star_rounds(spark):
         assert got == {n: 0 if n <= 40 else 100 for a, b in links[:-2] for n in (a, b)}
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 3, 1])
+def test_repeated_passages(docs, rows, crowded):
     seen, want = Counter(), set()
     for _, text, *_ in rows:
         w = _words(text)
@@ -109,7 +110,7 @@ def test_repeated_passages(docs, rows):
     for doc, text, *_ in rows:
         w = _words(text)
         want |= {(doc, k + j) for k in range(len(w) - 49) if seen[tuple(w[k : k + 50])] > 1 for j in range(50)}
-    got = repeats.repeated_passages(docs).collect()
+    got = repeats.repeated_passages(docs, crowded=crowded).collect()
     assert {(r.doc_id, k) for r in got for k in range(r.start_word, r.end_word)} == want
 
 
