@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from supportlens.llm import words as W
 from supportlens.llm.filters import KeyFilter, matching
 from supportlens.llm.graph import components, roots
+from supportlens.operators.joins import attach_by_key
 from supportlens.workspace import materialize
 
 BAND_RATIO = 1.3  # largest over smallest set size of a band
@@ -236,7 +237,8 @@ def exact_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width:
         tied = label != np.arange(len(ids))
         return pd.DataFrame({"a": ids[tied], "b": ids[label[tied]]})
 
-    rows = docs.select("text", "text_key").mapInArrow(read, "set_id long, shingles binary").join(members, "set_id")
+    rows = docs.select("text", "text_key").mapInArrow(read, "set_id long, shingles binary")
+    rows = attach_by_key(rows, members, "set_id", how="inner")
     tile = F.pmod(F.hash("set_id"), "tiles")
     pairs = rows.withColumn("tile", tile).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     pairs = pairs.select(
