@@ -215,7 +215,7 @@ def recode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "token_ids")]
 
     def code(batches):
-        words = speller(tokenizer, known)
+        words = Spelled(WordIds(tokenizer, known.value, kept=0))  # not kept: later jobs need the memory
         for block in blocks(batches):
             coded = [[words[k] for k in cut(text or "")] for text in block.column("text").to_pylist()]
             ids = [np.frombuffer(b"".join([x[0] for x in c]), "<u4") for c in coded]
