@@ -192,6 +192,23 @@ def test_license_spans(spark):
     assert [(r.doc_id, r.license) for r in licenses.license_spans(df).collect()] == [(1, "Apache-2.0")]
 
 
+def test_whole_and_partial_license_texts(spark):
+    texts = dict(licenses.known_templates())
+    later = texts["GPL-2.0-text"][9000:12000]
+    names = [n for n in texts if n.endswith("-text")]
+    rows = [(k, "é before\n" + texts[n].replace("\n", "\n  ")) for k, n in enumerate(names)]
+    df = spark.createDataFrame([*rows, (100, later), (101, "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")], "doc_id long, text string")
+    got = {}
+    for r in licenses.license_spans(df).collect():
+        got.setdefault(r.doc_id, []).append(r)
+    for k, name in enumerate(names):
+        best = max(got[k], key=lambda r: r.end_byte - r.start_byte)
+        assert best.license == name and best.coverage > 0.99
+        assert best.end_byte - best.start_byte > 0.97 * len(rows[k][1].strip()) - 10
+    assert [r.license for r in got[100]] == ["GPL-2.0-text"] and 0.1 < got[100][0].coverage < 0.2
+    assert [r.license for r in got[101]] == ["CC-BY-SA-4.0"]
+
+
 def test_language_model(docs, rows):
     counts = materialize(recurrent.word_counts(docs))
     model = recurrent.train(docs, counts)
