@@ -209,6 +209,19 @@ def test_whole_and_partial_license_texts(spark):
     assert [r.license for r in got[101]] == ["CC-BY-SA-4.0"]
 
 
+def test_edited_license_notices(spark):
+    draw = random.Random(8)
+    notices = ["All rights reserved.", "Released under the MIT License", "Licensed under the Apache License, Version 2.0"]
+    made = ["All rights, reserved.", "Released under our MIT License"]
+    for notice in notices * 20:  # every fifth letter replaced, which leaves no five letters in a row
+        letters = list(notice)
+        for at in range(draw.randrange(1, 5), len(letters), 5):
+            letters[at] = "#"
+        made.append("x" * draw.randrange(30) + " " + "".join(letters) + " and more")
+    found = licenses.license_spans(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("coverage >= 0.8").collect()} == set(range(len(made)))
+
+
 def test_language_model(docs, rows):
     counts = materialize(recurrent.word_counts(docs))
     model = recurrent.train(docs, counts)
