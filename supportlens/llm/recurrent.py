@@ -9,9 +9,10 @@ and which of them it is follows from the counts of the whole corpus.
 
 from __future__ import annotations
 
+import copy
 import heapq
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,8 @@ END, OTHER = 0, 1  # ids of the end of a document and of all words outside the v
 STATE = 16
 STEPS = 32  # words between truncations of backpropagation
 LANES = 256  # documents read side by side
-FIT_DOCUMENTS = 3_000  # most documents the network's weights are fitted on; counts cover all
-EPOCHS = 2
-HELD_WORDS = 1_000_000  # words a task scores in one go
+EPOCHS = 2  # passes over all training texts; weights are averaged after each
+HELD_WORDS = 1_000_000  # words a task scores or learns from in one go
 COMMON_WORDS = 500_000  # words sent to every task with their counts; others are joined
 
 
@@ -78,6 +78,18 @@ def lay_out(symbols: np.ndarray, first: np.ndarray, lanes: int) -> Lanes:
     return out
 
 
+def stretches(symbols: np.ndarray, first: np.ndarray) -> Lanes:
+    """The documents one after the other, cut into lanes of equal length; only the last ones may end early."""
+    many = int(np.clip(len(symbols) // (8 * STEPS), 1, LANES))
+    size = -(-len(symbols) // many)
+    previous = np.concatenate([[END], symbols[:-1]])
+    previous[first[:-1]] = END
+    before, symbol = np.full(size * many, END, np.int16), np.full(size * many, -1, np.int16)
+    before[: len(symbols)], symbol[: len(symbols)] = previous, symbols
+    shape = many, size
+    return Lanes(before.reshape(shape).T, symbol.reshape(shape).T, np.zeros((size, many), np.int32), np.full(many, size))
+
+
 class Network:
     """Weights: `x` input to gates, `u` state to gates, `c` state to classes, `w` state to words of a class."""
 
@@ -172,29 +184,30 @@ class Network:
         np.add.at(slope["x"], before[::-1].ravel(), np.concatenate(inputs))
         return {k: v / max(1, len(target)) for k, v in slope.items()}, state
 
-    def fit(self, symbols: np.ndarray, first: np.ndarray, epochs: int = EPOCHS, rate: float = 0.01) -> Network:
-        """Truncated backpropagation through time with Adam."""
-        if not len(symbols):
-            return self
-        lanes = lay_out(symbols, first, 64)
+    def fit(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.01) -> int:
+        """One pass of truncated backpropagation through time with Adam; returns how many symbols it learned from.
+
+        Blocks are symbols and where each document begins. Each block is cut into
+        stretches of equal length that are read side by side, so long documents
+        are learned from to their end.
+        """
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        turn = 0
-        for _ in range(epochs):
+        turn = used = 0
+        for symbols, first in blocks:
+            lanes = stretches(symbols, first)
             state = np.zeros((lanes.symbol.shape[1], STATE), np.float32)
             for start in range(0, len(lanes.symbol), STEPS):
-                active = int(np.searchsorted(-lanes.lengths, -start))
-                if active < 8 and start:  # a few long documents left: too little for a steady step
-                    break
                 window = slice(start, start + STEPS)
-                slope, state = self.slopes(lanes.before[window, :active], lanes.symbol[window, :active], state[:active])
+                slope, state = self.slopes(lanes.before[window], lanes.symbol[window], state)
+                used += int((lanes.symbol[window] >= 0).sum())
                 turn += 1
                 for k, g in slope.items():
                     g = np.clip(g, -1, 1)
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.001 * (g * g - square[k])
                     self.weights[k] -= rate * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(square[k] / (1 - 0.999**turn)) + 1e-8)
-        return self
+        return used
 
 
 @dataclass
@@ -209,6 +222,7 @@ class Model:
     documents: int
     other_tokens: int  # of words outside the vocabulary
     other_distinct: int
+    learned: int = 0  # words and ends of documents that the network has learned from in each pass
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.vocabulary):
@@ -239,11 +253,45 @@ def _with_ends(found: list[W.Words], model: Model) -> tuple[np.ndarray, np.ndarr
     return symbols, first
 
 
-def train(docs: DataFrame, counts: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Model:
+def _learn(docs: DataFrame, model: Model) -> None:
+    """One pass over all texts: each task trains on its own, then the weights are averaged by words read."""
+    none = np.zeros(0, np.uint64)
+    sent = docs.sparkSession.sparkContext.broadcast(replace(model, common=none, counts=none))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        network = copy.deepcopy(model.network)
+
+        def texts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            found, held = [], 0
+            for block in W.blocks(batches):
+                found.append(W.split(block.column("text")))
+                held += len(found[-1].hashes)
+                if held > HELD_WORDS:
+                    yield _with_ends(found, model)
+                    found, held = [], 0
+            if found:
+                yield _with_ends(found, model)
+
+        used = network.fit(texts())
+        if used:
+            flat = np.concatenate([v.ravel() for v in network.weights.values()]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([used]), pa.array([flat.tobytes()], pa.binary())], ["used", "weights"])
+
+    total, model.learned = 0.0, 0
+    for used, weights in materialize(docs.select("text").mapInArrow(learn, "used long, weights binary")).toLocalIterator():
+        total = total + used * np.frombuffer(weights, np.float32).astype(np.float64)
+        model.learned += used
+    at = 0
+    for k, v in model.network.weights.items() if model.learned else ():
+        model.network.weights[k] = (total[at : at + v.size] / model.learned).astype(np.float32).reshape(v.shape)
+        at += v.size
+
+
+def train(docs: DataFrame, counts: DataFrame) -> Model:
     """Build the model for texts `docs` and their `word_counts` (a stored table).
 
-    Counts cover every text. The network's weights are fitted on at most
-    `fit_documents` documents, picked by a hash.
+    Counts and the network's weights come from every text.
     """
     distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     documents = docs.count()
@@ -268,12 +316,8 @@ def train(docs: DataFrame, counts: DataFrame, fit_documents: int = FIT_DOCUMENTS
         Network(by_symbol), common[top][order], np.arange(2, 2 + len(top))[order], common, n,
         tokens + documents, distinct + 1, documents, int(tokens - n[top].sum()), distinct - len(top),
     )
-    draw = F.xxhash64("doc_id", "text")
-    last = docs.select(draw.alias("draw")).orderBy("draw").limit(fit_documents).agg(F.max("draw")).first()[0]
-    sample = docs.where(draw <= F.lit(last).cast("long")).select("text").limit(fit_documents).toArrow()
-    found = [W.split(b.column("text")) for b in W.blocks(sample.to_batches())]
-    if found:
-        model.network.fit(*_with_ends(found, model))
+    for _ in range(EPOCHS):
+        _learn(docs, model)
     return model
 
 

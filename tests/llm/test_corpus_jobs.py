@@ -233,6 +233,12 @@ def test_language_model(docs, rows):
     assert all(r.n_known == r.n_tokens and r.score < 0 for r in got)
 
 
+def test_language_model_learns_from_every_document(spark):
+    made = spark.range(5000).selectExpr("id AS doc_id", "concat('made up text ', id % 7) AS text").repartition(3)
+    model = recurrent.train(made, materialize(recurrent.word_counts(made)))
+    assert model.learned == model.tokens == 5000 * 5
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
