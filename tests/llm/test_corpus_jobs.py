@@ -239,6 +239,16 @@ def test_language_model_learns_from_every_document(spark):
     assert model.learned == model.tokens == 5000 * 5
 
 
+def test_long_documents_are_learned_from_to_their_end():
+    symbols = np.array([2, 3] * 2000 + [4, 5, 6] * 4000 + [recurrent.END])
+    network = recurrent.Network(np.bincount(symbols, minlength=recurrent.VOCABULARY))
+    tail, first = np.array([4, 5, 6] * 20 + [recurrent.END]), np.array([0, 61])
+    before = network.score(tail, first)[0]
+    for _ in range(20):
+        assert network.fit([(symbols, np.array([0, len(symbols)]))]) == len(symbols)
+    assert network.score(tail, first)[0] > before / 2
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
