@@ -187,6 +187,17 @@ def test_personal_data(spark):
     assert masked[2] == "é😀 <email>" and masked[3] == texts[3] and masked[4] is None
 
 
+def test_national_numbers_and_letter_only_passwords(spark):
+    # made-up numbers and passwords
+    texts = [
+        "call 806-555-0902.", "or (806) 555-0902 today", "SSN 078-05-1120", "phone: 5550902", "password: correcthorse",
+        "on 2024-01-05 it was 12345.678", "nothing: correcthorse", "2123465659789240",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in personal_data.redact(df).orderBy("doc_id").collect()]
+    assert masked == ["call <secret>.", "or <secret> today", "SSN <secret>", "phone: <secret>", "password: <secret>", *texts[5:]]
+
+
 def test_license_spans(spark):
     df = spark.createDataFrame([(1, "x\nLicensed under the  apache License, Version 2.0."), (2, "licensed"), (3, None)], "doc_id long, text string")
     assert [(r.doc_id, r.license) for r in licenses.license_spans(df).collect()] == [(1, "Apache-2.0")]
