@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The JSON standard only: no text in single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Reasons given to rejected bodies.
 REASON_NULL = "payload is null"
 REASON_EMPTY = "payload is empty"
@@ -27,8 +30,8 @@ def parse_request(payload: Column) -> Column:
     list and inside an object: text after it then breaks one of the two or
     gives the list more elements. Both readings accept repeated keys.
     """
-    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<text:variant>>")
-    nested = F.from_json(F.concat(F.lit('{"p":'), payload, F.lit("}")), "struct<p:struct<text:variant>>")
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<text:variant>>", STRICT_JSON)
+    nested = F.from_json(F.concat(F.lit('{"p":'), payload, F.lit("}")), "struct<p:struct<text:variant>>", STRICT_JSON)
     text = listed[0]["text"]
     valid = F.coalesce(
         (F.size(listed) == 1)

@@ -17,8 +17,8 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 # ASCII white space as Java's `\s` defines it: space, tab, LF, VT, FF, CR.
 WHITE_SPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
-# A web link: the letters 'http' and the run of non-white-space after it.
-LINK_PATTERN = r"http[^ \t\n\x0B\f\r]*"
+# A web link: the letters 'http' and the run of non-white-space after it; a bare 'http' is a word.
+LINK_PATTERN = r"http[^ \t\n\x0B\f\r]+"
 
 # Everything but ASCII letters, digits, '@' and ASCII white space.
 SPECIAL_CHAR_PATTERN = r"[^a-zA-Z0-9@ \t\n\x0B\f\r]"
@@ -32,6 +32,25 @@ TIME_TEXT_PATTERN = (
 )
 TIME_FORMAT = "MMM d HH:mm:ss Z yyyy"
 
+# Full English names; a time text may also use their first three letters.
+DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+
+
+def _short_or_full(names: tuple[str, ...]) -> str:
+    return "|".join(f"{n[:3]}(?:{n[3:]})?" for n in names)
+
+
+# The same shape with short or full names in any case, and anything but a digit after the year.
+# Groups: weekday, month, day and time, offset, year.
+WRITTEN_TIME_PATTERN = (
+    f"(?i)^({_short_or_full(DAY_NAMES)}) ({_short_or_full(MONTH_NAMES)})"
+    r" ([0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4}) ([0-9]{4})(?:[^0-9]|\z)"
+)
+
 # A token is a maximal run of non-white-space characters.
 TOKEN_PATTERN = r"[^ \t\n\x0B\f\r]+"
 
@@ -76,11 +95,30 @@ def parse_time(c: Column | str) -> Column:
     written with different offsets gives one value.
     """
     body = F.regexp_extract(_col(c), TIME_TEXT_PATTERN, 1)
-    offset = F.substring(body, -10, 5)  # '+hhmm'; any four digits, so it is applied here and not by the parser
-    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 4, 2).try_cast("int")
     in_utc = F.try_to_timestamp(F.regexp_replace(body, "[+-][0-9]{4}", "+0000"), F.lit(TIME_FORMAT))
-    instant = F.timestamp_add("MINUTE", F.when(offset.startswith("-"), minutes).otherwise(-minutes), in_utc)
-    return F.when(body != "", instant)
+    return F.when(body != "", _minus_offset(in_utc, F.substring(body, -10, 5)))
+
+
+def _minus_offset(local: Column, offset: Column) -> Column:
+    """The instant of a local time. The offset '+hhmm' is any four digits, so it is applied here and not by the parser."""
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 4, 2).try_cast("int")
+    return F.timestamp_add("MINUTE", F.when(offset.startswith("-"), minutes).otherwise(-minutes), local)
+
+
+def parse_written_time(c: Column | str) -> Column:
+    """As `parse_time`, for exports that spell times freely.
+
+    Day and month names may be short or full and in any case, and text after
+    the year is ignored. The weekday must be that of the date, else the value
+    is null.
+    """
+    part = [F.regexp_extract(_col(c), WRITTEN_TIME_PATTERN, k) for k in range(6)]
+    local = F.try_to_timestamp(
+        F.concat(F.initcap(F.substring(part[2], 1, 3)), F.lit(" "), part[3], F.lit(" +0000 "), part[5]), F.lit(TIME_FORMAT)
+    )
+    short_names = F.lit("".join(d[:3] for d in DAY_NAMES).lower())
+    named = (F.position(F.lower(F.substring(part[1], 1, 3)), short_names) - 1) / 3
+    return F.when((part[0] != "") & (F.weekday(utc_date(local)) == named), _minus_offset(local, part[4]))
 
 
 def time_is_unreadable(c: Column | str) -> Column:
@@ -89,7 +127,7 @@ def time_is_unreadable(c: Column | str) -> Column:
 
 
 def strip_links(c: Column | str) -> Column:
-    """Delete each 'http' (case-sensitive) together with the non-white-space run after it."""
+    """Delete each 'http' (case-sensitive) that non-white-space follows, together with that run."""
     return F.regexp_replace(_col(c), LINK_PATTERN, "")
 
 

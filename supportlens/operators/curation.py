@@ -12,6 +12,8 @@ never one task holding all of that author's rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def flag_brands(raw: DataFrame, threshold: int = BRAND_THRESHOLD, author: str =
     return flagged.withColumn("is_brand", F.coalesce(F.col("is_brand"), F.lit(False)))
 
 
-def _typed_columns(columns: list[str], author: str, text: str) -> list:
+def _typed_columns(columns: list[str], author: str, text: str, parse_time: Callable[[str], Column]) -> list:
     typed = [F.col(author)]
     for c in columns:
         if c in (author, text):
@@ -73,7 +75,7 @@ def _typed_columns(columns: list[str], author: str, text: str) -> list:
         if c == "inbound":
             typed.append(T.parse_flag("inbound").alias("inbound"))
         elif c == "created_at":
-            typed.append(T.parse_time("created_at").alias("created_at"))
+            typed.append(parse_time("created_at").alias("created_at"))
         else:
             typed.append(F.col(c))
     typed.append(T.clean_text(text).alias("clean_text"))
@@ -85,7 +87,7 @@ def typed_inbound(raw: DataFrame, author: str = "author_id", text: str = "text")
 
     For jobs that do not need the flag, this skips the per-author aggregate.
     """
-    return raw.where(T.flag_is_true("inbound")).select(*_typed_columns(raw.columns, author, text))
+    return raw.where(T.flag_is_true("inbound")).select(*_typed_columns(raw.columns, author, text, T.parse_time))
 
 
 def curate(
@@ -93,17 +95,20 @@ def curate(
     threshold: int = BRAND_THRESHOLD,
     author: str = "author_id",
     text: str = "text",
+    parse_time: Callable[[str], Column] = T.parse_time,
 ) -> DataFrame:
     """Raw rows to inbound customer messages with typed columns, clean text and a brand flag.
 
     Output columns: the author first, the other raw columns in their order
     without the text, then `clean_text` and `is_brand`. Brand totals use all
     rows; only then are rows kept whose direction parses as true. No order is
-    promised; use `number_rows` or `earliest` for one.
+    promised; use `number_rows` or `earliest` for one. `parse_time` reads
+    `created_at`: `text.parse_time`, or `text.parse_written_time` for exports
+    that spell times freely.
     """
     flagged = flag_brands(raw, threshold, author)
     return flagged.where(T.flag_is_true("inbound")).select(
-        *_typed_columns(raw.columns, author, text), F.col("is_brand")
+        *_typed_columns(raw.columns, author, text, parse_time), F.col("is_brand")
     )
 
 

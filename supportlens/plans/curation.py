@@ -144,11 +144,11 @@ FROM raw_messages r LEFT JOIN {S.brands()} b ON r.author_id = b.author_id
 
 
 def curate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inbound customer messages, typed and cleaned, with the brand flag."""
-    return C.curate(_raw(spark, tables_dir))
+    """Inbound customer messages, typed and cleaned, with the brand flag; times may be spelled freely."""
+    return C.curate(_raw(spark, tables_dir), parse_time=T.parse_written_time)
 
 
-CURATE_MESSAGES_SQL = f"SELECT * FROM {S.curated()}"
+CURATE_MESSAGES_SQL = f"SELECT * FROM {S.curated(S.parse_written_time)}"
 
 
 def order_messages_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:

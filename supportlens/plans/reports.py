@@ -461,7 +461,9 @@ WITH RECURSIVE
     UNION ALL
     SELECT w.message_id, n.parent, w.depth + 1 FROM walk w JOIN nodes n ON n.message_id = w.cur
     WHERE n.parent IS NOT NULL AND w.depth < 64),
-  roots AS (SELECT message_id, arg_max(cur, depth) AS root FROM walk GROUP BY 1),
+  -- A chain still going after 64 steps is in a cycle by then; its later steps pass every id of it.
+  roots AS (SELECT message_id, CASE WHEN max(depth) < 64 THEN arg_max(cur, depth)
+                                    ELSE min(cur) FILTER (WHERE depth >= 32) END AS root FROM walk GROUP BY 1),
   msg AS (SELECT message_id, min(author_id) AS author_id, min({S.parse_time('created_at')}) AS t
           FROM raw_messages GROUP BY 1),
   flagged AS (SELECT m.*, (b.author_id IS NOT NULL) AS is_brand FROM msg m LEFT JOIN {S.brands()} b USING (author_id))

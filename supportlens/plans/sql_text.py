@@ -7,12 +7,21 @@ Regular expressions spell ASCII white space out, as Java's `\\s` means it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 _WS = r"[ \t\n\x0B\f\r]"
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _TIME_RE = (
     r"^[A-Za-z]+ ((" + _MONTHS + r") [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-])([0-9]{2})([0-9]{2}) ([0-9]{4})$"
 )
 
+_WRITTEN_TIME_RE = (
+    "(?i)^(mon(?:day)?|tue(?:sday)?|wed(?:nesday)?|thu(?:rsday)?|fri(?:day)?|sat(?:urday)?|sun(?:day)?) "
+    "(jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sep(?:tember)?|oct(?:ober)?"
+    "|nov(?:ember)?|dec(?:ember)?) "
+    r"([0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-])([0-9]{2})([0-9]{2}) ([0-9]{4})(?:[^0-9]|$)"
+)
+
 
 def flag(c: str) -> str:
     """true/t/yes/y/1 true, false/f/no/n/0 false, else null."""
@@ -45,8 +54,22 @@ def parse_time(c: str) -> str:
     return f"(CASE WHEN regexp_matches({c}, '{_TIME_RE}') THEN {local} - to_minutes({minutes}) END)"
 
 
+def parse_written_time(c: str) -> str:
+    """As `parse_time`, with short or full names in any case, text after the year, and the weekday checked."""
+    part = [f"regexp_extract({c}, '{_WRITTEN_TIME_RE}', {k})" for k in range(8)]
+    local = f"try_strptime({part[2]}[1:3] || ' ' || {part[3]} || ' ' || {part[7]}, '%b %d %H:%M:%S %Y')"
+    minutes = (
+        f"(CASE {part[4]} WHEN '-' THEN -1 ELSE 1 END) * "
+        f"(CAST({part[5]} AS INTEGER) * 60 + CAST({part[6]} AS INTEGER))"
+    )
+    return (
+        f"(CASE WHEN regexp_matches({c}, '{_WRITTEN_TIME_RE}') AND lower({part[1]}[1:3]) = lower(dayname({local})[1:3]) "
+        f"THEN {local} - to_minutes({minutes}) END)"
+    )
+
+
 def strip_links(c: str) -> str:
-    return f"regexp_replace({c}, 'http[^ \\t\\n\\x0B\\f\\r]*', '', 'g')"
+    return f"regexp_replace({c}, 'http[^ \\t\\n\\x0B\\f\\r]+', '', 'g')"
 
 
 def strip_special(c: str) -> str:
@@ -78,7 +101,7 @@ def brands(threshold: int = 5) -> str:
     )
 
 
-def curated() -> str:
+def curated(parse_time: Callable[[str], str] = parse_time) -> str:
     """Subquery of curated messages with the brand flag."""
     return (
         "(SELECT r.author_id, r.message_id, "

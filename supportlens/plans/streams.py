@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from supportlens.operators import labeling as L
-from supportlens.plans import curation, labeling, reports, training
+from supportlens.plans import labeling, reports, sql_text, training
 from supportlens.operators import model as M
 from supportlens.sources.tables import CATEGORY_TERMS, LABELED_TEXTS, PREDICT_REQUESTS, RAW_MESSAGES, read_table
 from supportlens.streaming import jobs as S
@@ -80,7 +80,7 @@ def stream_predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(scored.sink)
 
 
-STREAM_CURATE_MESSAGES_SQL = curation.CURATE_MESSAGES_SQL
+STREAM_CURATE_MESSAGES_SQL = f"SELECT * FROM {sql_text.curated()}"
 STREAM_KEYWORD_LABELS_SQL = labeling.LABEL_MESSAGES_KEYWORD_SQL
 STREAM_DAILY_CATEGORY_COUNTS_SQL = labeling.DAILY_CATEGORY_COUNTS_SQL
 STREAM_VALIDATE_REQUESTS_SQL = reports.VALIDATE_REQUESTS_SQL

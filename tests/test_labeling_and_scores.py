@@ -73,7 +73,7 @@ def test_response_json(spark):
 
 # made-up request bodies, some deliberately malformed
 REQUESTS = [
-    ('{"text": "Hello Mr Cami"}', True, "Hello Mr Cami"),
+    ('{"text": "Where is my parcel?"}', True, "Where is my parcel?"),
     ('{"text": ""}', True, ""),
     ('{"text": "a", "extra": 1}', True, "a"),
     ('{"extra": [1], "text": "caf\\u00e9"}', True, "café"),

@@ -39,9 +39,9 @@ def test_clean_text_cases(spark):
     assert got == [w for _, w in CLEANING]
 
 
-def test_strip_links_keeps_case_and_deletes_bare_http(spark):
+def test_strip_links_keeps_case_and_a_bare_http(spark):
     values = ["see http now", "HTTP://X.CO keep", "xhttpd ok", "a http://x y b", None]
-    assert _column(spark, values, T.strip_links) == ["see  now", "HTTP://X.CO keep", "x ok", "a  b", None]
+    assert _column(spark, values, T.strip_links) == ["see http now", "HTTP://X.CO keep", "x ok", "a  b", None]
 
 
 def test_strip_special_keeps_case(spark):
@@ -90,6 +90,27 @@ def test_time_offsets_name_one_instant(spark):
     assert len(set(_column(spark, values, T.parse_time))) == 1
 
 
+def test_freely_written_times(spark):
+    # made-up time texts, one for each clause of the rule
+    cases = {
+        "Tue Oct 31 22:10:47 +0000 2017": datetime.datetime(2017, 10, 31, 22, 10, 47),
+        "Tuesday October 31 22:10:47 +0000 2017": datetime.datetime(2017, 10, 31, 22, 10, 47),
+        "TUE october 31 22:10:47 -0500 2017": datetime.datetime(2017, 11, 1, 3, 10, 47),
+        "Tue Oct 31 22:10:47 +0000 2017 (edited)": datetime.datetime(2017, 10, 31, 22, 10, 47),
+        "Tue Oct 31 22:10:47 +0000 2017x": datetime.datetime(2017, 10, 31, 22, 10, 47),
+        "Wed Nov 1 02:10:47 +0000 2017": datetime.datetime(2017, 11, 1, 2, 10, 47),
+        "Mon Oct 31 22:10:47 +0000 2017": None,
+        "Thu Feb 30 10:00:00 +0000 2017": None,
+        "Tue Oct 31 22:10:47 +0000 20171": None,
+        " Tue Oct 31 22:10:47 +0000 2017": None,
+        "Tues Oct 31 22:10:47 +0000 2017": None,
+        "2017-10-31T22:10:47Z": None,
+        "": None,
+        None: None,
+    }
+    assert _column(spark, list(cases), T.parse_written_time) == list(cases.values())
+
+
 def test_tokens(spark):
     values = ["  a  b\tc\n", "", None, "one"]
     assert _column(spark, values, T.tokens) == [["a", "b", "c"], [], [], ["one"]]
@@ -147,6 +168,7 @@ def test_requests_with_trailing_text_and_repeated_keys(spark):
     cases = {
         '{"text": "a"} x': None, '{"text":"a"}}': None, '{"text":"a"},{"text":"b"}': None, '{"text":"a"}': "a",
         '{"x":1,"x":2,"text":"a"}': "a", ' {"text":""} ': "", '[{"text":"a"}]': None, '{"text":3}': None,
+        "{'text':'a'}": None, '{"text":"a","x":NaN}': None, '{"x":-Infinity,"text":"a"}': None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "p string")
     got = {r.p: (r.q.valid, r.q.text) for r in df.select("p", parse_request(F.col("p")).alias("q")).collect()}
