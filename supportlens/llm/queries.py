@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from supportlens.llm import (
     bpe,
+    clusters,
     licenses,
+    manifest,
+    packing,
     passages,
     personal_data,
     recurrent,
@@ -23,11 +26,12 @@ from supportlens.sources.tables import read_table
 from supportlens.workspace import materialize, scratch_path
 
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_path(vocabulary: str = VOCABULARY) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
 
 
 def fold(folds: int, held: int) -> Column:
@@ -105,3 +109,32 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumns({"held_out": held, "train_tokens": F.lit(model.tokens).cast("long")}).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings in 16 clusters, with distances and the digest of each centroid."""
+    return clusters.clusters(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether each, a third of them altered, still leads to its root.
+
+    Alteration lower-cases A-Z in the texts of documents whose id has a CRC-32 divisible by 3.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(fold(3, 0), manifest.lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    leaf, now = (manifest.leaf([*fields, text]) for text in (F.col("text"), altered))
+    built = manifest.build(docs.select("doc_id", "lang", leaf.alias("leaf"), now.alias("now")), "lang", "doc_id")
+    folded = manifest.fold(F.col("now"), F.col("path"))
+    proved = manifest.prove(built).select(
+        "doc_id", "leaf", "subroot", F.lit(built.root).alias("root"),
+        manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"), folded.alias("folded_root"),
+    )
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens: where each piece lies."""
+    pieces = packing.cut_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_VOCABULARY))
+    return packing.place(pieces)
