@@ -310,7 +310,7 @@ def place(pieces: DataFrame, size: int = LENGTH, steps: int = STEPS) -> DataFram
             batch = batch.set_column(batch.schema.get_field_index("sequence_id"), "sequence_id", pa.array(sequence[run] + number - first[run]))
             yield batch.set_column(batch.schema.get_field_index("offset"), "offset", pa.array(offset[run]))
 
-    return numbered.mapInArrow(look_up, numbered.schema)
+    return numbered.mapInArrow(look_up, numbered.schema).select(*(c for c in pieces.columns if c != "ids"), "sequence_id", "offset")
 
 
 def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
