@@ -8,13 +8,15 @@ a handful of strings, reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import astuple, dataclass, fields
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supportlens.functions import text as T
 from supportlens.operators.curation import number_rows
 from supportlens.operators.joins import attach_by_key
-from supportlens.workspace import materialize
+from supportlens.sources.files import write_table
 
 PAD_ID, START_ID, END_ID = 0, 1, 2
 FIRST_WORD_ID = 3
@@ -52,11 +54,12 @@ def encode_label(category: Column, names: list[str]) -> Column:
 
 def term_counts(texts: DataFrame, text_col: str = "clean_text") -> DataFrame:
     """(term, term_count, doc_count) over all rows; null text has no terms."""
-    per_row = texts.select(F.monotonically_increasing_id().alias("__row"), T.tokens(text_col).alias("__toks"))
+    words = F.array_sort(T.tokens(text_col))
+    marked = F.transform(words, lambda w, i: F.struct(w.alias("term"), ((i == 0) | (F.get(words, i - 1) != w)).alias("new")))
     return (
-        per_row.select("__row", F.explode("__toks").alias("term"))
+        texts.select(F.inline(marked))
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("term_count"), F.count_distinct("__row").alias("doc_count"))
+        .agg(F.count(F.lit(1)).alias("term_count"), F.count_if("new").alias("doc_count"))
     )
 
 
@@ -69,45 +72,53 @@ def vocabulary(texts: DataFrame, text_col: str = "clean_text") -> DataFrame:
     )
 
 
-def pad_sequence(ids: Column, length: int) -> tuple[Column, Column, Column]:
+@dataclass(frozen=True)
+class Markers:
+    """Ids that stand for no word. Without an `unknown` id, words outside the vocabulary are left out."""
+
+    padding: int = PAD_ID
+    start: int = START_ID
+    end: int = END_ID
+    unknown: int | None = None
+
+
+def pad_sequence(ids: Column, length: int, markers: Markers = Markers()) -> tuple[Column, Column, Column]:
     """(input_ids, attention_mask, token_type_ids) of `length` from content ids.
 
     Start marker, at most length - 2 content ids, end marker, then padding.
     """
     kept = F.slice(ids, 1, length - 2)
-    body = F.concat(F.array(F.lit(START_ID)), kept, F.array(F.lit(END_ID)))
-    pad = F.array_repeat(F.lit(PAD_ID), F.lit(length) - F.size(body))
+    body = F.concat(F.array(F.lit(markers.start)), kept, F.array(F.lit(markers.end)))
+    pad = F.array_repeat(F.lit(markers.padding), F.lit(length) - F.size(body))
     input_ids = F.concat(body, pad)
     mask = F.concat(F.array_repeat(F.lit(1), F.size(body)), F.array_repeat(F.lit(0), F.lit(length) - F.size(body)))
     types = F.array_repeat(F.lit(0), length)
     return input_ids, mask, types
 
 
-def token_ids(rows: DataFrame, vocab: DataFrame, text_col: str, length: int) -> DataFrame:
-    """`rows` plus `__ids` (content ids of the first length - 2 tokens) and `n_tokens`.
+def token_ids(rows: DataFrame, vocab: DataFrame, text_col: str, length: int, unknown: int | None = None) -> DataFrame:
+    """`rows` plus `__ids` (ids of the first length - 2 tokens), `n_tokens` and `n_unknown`.
 
-    Rows are stored once with a stable row id. Only the tokens that fit are
-    looked up: tokens are joined to the vocabulary (hot words broadcast, the
-    rest shuffled), regrouped by row id (at most length - 2 per row) and
-    joined back on the unique row id, a join with no hot key.
+    One pass: every token is looked up (hot words are salted when the vocabulary
+    is too big to broadcast), then tokens are grouped by their row again. The
+    row itself travels with its first token.
     """
-    stored = materialize(
-        rows.select("*", F.monotonically_increasing_id().alias("__rid"), T.tokens(text_col).alias("__toks"))
+    whole = F.struct(*[F.col(c) for c in rows.columns])
+    numbered = rows.select(F.monotonically_increasing_id().alias("__rid"), whole.alias("__row"), T.tokens(text_col).alias("__toks"))
+    positions = numbered.select("__rid", "__row", F.posexplode_outer("__toks").alias("__pos", "term")).select(
+        "__rid", "__pos", "term", F.when(F.coalesce("__pos", F.lit(0)) == 0, F.col("__row")).alias("__row")
     )
-    positions = stored.select(
-        "__rid", F.posexplode(F.slice("__toks", 1, length - 2)).alias("__pos", "term")
-    )
-    looked_up = attach_by_key(
-        positions, vocab.select("term", "term_count", "token_id"), "term", how="inner", weight="term_count"
-    )
-    per_row = looked_up.groupBy("__rid").agg(
-        F.array_sort(F.collect_list(F.struct("__pos", "token_id"))).alias("__pairs")
-    )
-    joined = stored.join(per_row, "__rid", "left")
-    ids = F.coalesce(F.col("__pairs.token_id"), F.array().cast("array<int>"))
-    return joined.select(
-        *rows.columns, ids.alias("__ids"), F.size("__toks").cast("int").alias("n_tokens")
+    looked_up = attach_by_key(positions, vocab.select("term", "term_count", "token_id"), "term", weight="term_count")
+    token_id = F.coalesce("token_id", F.lit(unknown))
+    fits = (F.col("__pos") < length - 2) & token_id.isNotNull()
+    pairs = F.collect_list(F.when(fits, F.struct("__pos", token_id.alias("id"))))
+    grouped = looked_up.groupBy("__rid").agg(
+        F.first("__row", ignorenulls=True).alias("__row"),
+        F.array_sort(pairs)["id"].alias("__ids"),
+        F.count("term").cast("int").alias("n_tokens"),
+        F.count_if(F.col("term").isNotNull() & F.col("token_id").isNull()).cast("int").alias("n_unknown"),
     )
+    return grouped.select("__row.*", "__ids", "n_tokens", "n_unknown")
 
 
 def fixed_length_sequences(
@@ -123,3 +134,39 @@ def fixed_length_sequences(
         mask.alias("attention_mask"),
         types.alias("token_type_ids"),
     )
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Word ids that belong to a model: the words (`term`, `term_count`, `token_id`) and the other ids."""
+
+    words: DataFrame
+    markers: Markers
+
+    def save(self, path: str) -> None:
+        """Store the vocabulary under `path`, replacing one saved there before."""
+        spark = self.words.sparkSession
+        write_table(self.words.select("term", "term_count", "token_id"), f"{path}/words")
+        schema = ", ".join(f"{f.name} int" for f in fields(Markers))
+        write_table(spark.createDataFrame([astuple(self.markers)], schema), f"{path}/markers", single_file=True)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
+        markers = Markers(**spark.read.parquet(f"{path}/markers").first().asDict())
+        return cls(spark.read.parquet(f"{path}/words"), markers)
+
+    def encode(self, rows: DataFrame, text_col: str, length: int) -> DataFrame:
+        """`rows` plus `n_tokens`, `n_unknown` and the padded sequence of `length` with its mask and types.
+
+        Words outside the vocabulary take the unknown-word id; a null text is empty.
+        """
+        with_ids = token_ids(rows, self.words, text_col, length, self.markers.unknown)
+        names = ("input_ids", "attention_mask", "token_type_ids")
+        columns = zip(pad_sequence(F.col("__ids"), length, self.markers), names, strict=True)
+        return with_ids.select(*rows.columns, "n_tokens", "n_unknown", *[c.alias(n) for c, n in columns])
+
+
+def word_ids(texts: DataFrame, text_col: str = "clean_text", unknown: int = 3) -> Vocabulary:
+    """A vocabulary of all words of `texts`, with ids after the one for unknown words."""
+    words = vocabulary(texts, text_col).withColumn("token_id", F.col("token_id") + unknown + 1 - FIRST_WORD_ID)
+    return Vocabulary(words, Markers(unknown=unknown))

@@ -354,11 +354,11 @@ def first_responses(raw: DataFrame) -> DataFrame:
         .groupBy("message_id")
         .agg(F.min(when).alias("asked_at"), F.min(T.clean_text("text")).alias("clean_text"))
     )
-    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id")
+    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id", "message_count")
     replies = raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull()).select(
         "author_id", F.col("in_reply_to").alias("message_id"), when.alias("replied_at")
     )
-    brand_replies = attach_by_key(replies, brands, "author_id", how="left_semi")
+    brand_replies = attach_by_key(replies, brands, "author_id", how="left_semi", weight="message_count")
     timed = brand_replies.groupBy("message_id", "replied_at").agg(F.min("author_id").alias("author_id"))
     first = (
         timed.join(asked, "message_id")
@@ -433,9 +433,11 @@ def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("author_id").alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at")
     )
     brands = (
-        C.brand_authors(raw).where(F.col("author_id").isNotNull()).select("author_id", F.lit(True).alias("is_brand"))
+        C.brand_authors(raw)
+        .where(F.col("author_id").isNotNull())
+        .select("author_id", "message_count", F.lit(True).alias("is_brand"))
     )
-    flagged = attach_by_key(per_message, brands, "author_id", how="left").withColumn(
+    flagged = attach_by_key(per_message, brands, "author_id", how="left", weight="message_count").withColumn(
         "is_brand", F.coalesce(F.col("is_brand"), F.lit(False))
     )
     members = flagged.join(roots, "message_id")
@@ -485,8 +487,12 @@ def _first_handle() -> Column:
 
 
 def _brand_handles(raw: DataFrame, name: str) -> DataFrame:
-    """Ids of brand accounts in lower case, one row each, in column `name`."""
-    return C.brand_authors(raw).where(F.col("author_id").isNotNull()).select(F.lower("author_id").alias(name)).distinct()
+    """Ids of brand accounts in lower case, one row each, in column `name`, with their `message_count`.
+
+    What a brand writes is taken as a measure of how often it is mentioned.
+    """
+    brands = C.brand_authors(raw).where(F.col("author_id").isNotNull())
+    return brands.groupBy(F.lower("author_id").alias(name)).agg(F.sum("message_count").alias("message_count"))
 
 
 def unanswered_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,7 +511,7 @@ def unanswered_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min(_first_handle()).alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at"))
     )
     brands = _brand_handles(raw, "author_id")
-    mentioned = attach_by_key(messages, brands, "author_id", how="left_semi")
+    mentioned = attach_by_key(messages, brands, "author_id", how="left_semi", weight="message_count")
     answers = (
         raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull())
         .select(F.col("in_reply_to").alias("message_id"), F.lower("author_id").alias("author_id"), F.lit(True).alias("answered"))
@@ -559,7 +565,7 @@ def brand_reply_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min(_first_handle()).alias("author_id"), F.min(when).alias("asked_at"))
     )
     brands = _brand_handles(raw, "author_id")
-    asked = attach_by_key(asked, brands, "author_id", how="left_semi")
+    asked = attach_by_key(asked, brands, "author_id", how="left_semi", weight="message_count")
     replies = (
         raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull())
         .select(F.col("in_reply_to").alias("message_id"), F.lower("author_id").alias("author_id"), when.alias("replied_at"))
@@ -625,7 +631,7 @@ def repeat_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min("author_id").alias("customer"), F.min(_first_handle()).alias("brand"), F.min(when).alias("asked_at"))
     )
     brands = _brand_handles(raw, "brand")
-    messages = attach_by_key(per_message, brands, "brand", how="left_semi").withColumn(
+    messages = attach_by_key(per_message, brands, "brand", how="left_semi", weight="message_count").withColumn(
         "contact", F.struct("customer", "brand")
     )
     firsts = messages.groupBy("contact").agg(
