@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from supportlens.plans import curation, jobs, labeling, reports, streams, training
+from supportlens.plans import curation, jobs, labeling, reports, service, streams, training, trends
 
-MODULES = (curation, labeling, reports, training, jobs, streams)
+MODULES = (curation, labeling, reports, training, jobs, streams, service, trends)
 
 
 def available_jobs() -> dict:

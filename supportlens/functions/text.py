@@ -176,3 +176,8 @@ def utc_date(ts: Column | str) -> Column:
     groups by UTC days.
     """
     return F.date_from_unix_date(F.floor(F.unix_timestamp(_col(ts)) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour of an instant, from epoch seconds."""
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(_col(ts)) / 3600) * 3600)

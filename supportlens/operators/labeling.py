@@ -13,7 +13,7 @@ shuffle, and every executor scores its own rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +60,19 @@ def load_candidates(category_terms: DataFrame) -> Candidates:
     )
 
 
+# Categories of a support desk, used when a caller names none; the last takes what fits no other.
+DEFAULT_NAMES = ("billing issue", "shipping problem", "product defect", "customer service", "other")
+
+
+def named_candidates(names: Sequence[str] | None = None, fallback: str = "other") -> Candidates:
+    """Candidates known by name only: the words of a name are its seed terms, and `fallback` has none.
+
+    Without names (null or an empty list) these are `DEFAULT_NAMES`.
+    """
+    names = tuple(names or DEFAULT_NAMES)
+    return Candidates(names, tuple(() if n == fallback else tuple(n.split()) for n in names))
+
+
 Scorer = Callable[[Column, Candidates], Column]
 
 

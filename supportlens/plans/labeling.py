@@ -6,6 +6,8 @@ not available offline; it scores each candidate by counting its seed words.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,21 @@ SELECT message_id, clean_text, {S.keyword_category('clean_text')} AS category FR
 """
 
 
+def label_messages_default_candidates(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Label every curated message with the categories in `names`, or the default ones, and write the labeled table."""
+    curated = C.typed_inbound(read_table(spark, tables_dir, RAW_MESSAGES)).select("message_id", "clean_text")
+    return write_table(L.classify(curated, L.named_candidates(names)), scratch_path(spark, "labeled_messages"))
+
+
+_DEFAULT_TERMS = [(name, [] if name == "other" else name.split()) for name in L.DEFAULT_NAMES]
+
+LABEL_MESSAGES_DEFAULT_CANDIDATES_SQL = f"""
+WITH category_terms(category, label_order, seed_terms) AS (
+  VALUES {", ".join(f"('{name}', {k}, {terms}::VARCHAR[])" for k, (name, terms) in enumerate(_DEFAULT_TERMS))})
+SELECT message_id, clean_text, {S.keyword_category('clean_text')} AS category FROM {S.curated()}
+"""
+
+
 def label_earliest_sample(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Label only the earliest `n` curated messages and write them as the labeled table."""
     curated = C.typed_inbound(read_table(spark, tables_dir, RAW_MESSAGES)).select(

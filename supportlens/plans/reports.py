@@ -481,12 +481,12 @@ MENTION_PATTERN = r"@([A-Za-z0-9_]+)"
 FIRST_HANDLE_SQL = f"lower(nullif(regexp_extract(text, '{MENTION_PATTERN}', 1), ''))"
 
 
-def _first_handle() -> Column:
+def first_handle() -> Column:
     """The first @handle of a message in lower case, as customers spell handles either way."""
     return F.lower(F.nullif(F.regexp_extract("text", MENTION_PATTERN, 1), F.lit("")))
 
 
-def _brand_handles(raw: DataFrame, name: str) -> DataFrame:
+def brand_handles(raw: DataFrame, name: str) -> DataFrame:
     """Ids of brand accounts in lower case, one row each, in column `name`, with their `message_count`.
 
     What a brand writes is taken as a measure of how often it is mentioned.
@@ -508,9 +508,9 @@ def unanswered_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = (
         raw.where(T.flag_is_true("inbound"))
         .groupBy("message_id")
-        .agg(F.min(_first_handle()).alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at"))
+        .agg(F.min(first_handle()).alias("author_id"), F.min(T.parse_time("created_at")).alias("created_at"))
     )
-    brands = _brand_handles(raw, "author_id")
+    brands = brand_handles(raw, "author_id")
     mentioned = attach_by_key(messages, brands, "author_id", how="left_semi", weight="message_count")
     answers = (
         raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull())
@@ -541,11 +541,6 @@ GROUP BY 1, 2
 """
 
 
-def _hour(ts: str):
-    """Start of the UTC hour of an instant, from epoch seconds."""
-    return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / 3600) * 3600)
-
-
 def brand_reply_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customer messages each brand leaves waiting, hour by hour.
 
@@ -562,9 +557,9 @@ def brand_reply_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     asked = (
         raw.where(T.flag_is_true("inbound") & when.isNotNull())
         .groupBy("message_id")
-        .agg(F.min(_first_handle()).alias("author_id"), F.min(when).alias("asked_at"))
+        .agg(F.min(first_handle()).alias("author_id"), F.min(when).alias("asked_at"))
     )
-    brands = _brand_handles(raw, "author_id")
+    brands = brand_handles(raw, "author_id")
     asked = attach_by_key(asked, brands, "author_id", how="left_semi", weight="message_count")
     replies = (
         raw.where(T.flag_is_false("inbound") & F.col("in_reply_to").isNotNull() & when.isNotNull())
@@ -573,9 +568,9 @@ def brand_reply_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     answered = asked.join(replies, ["message_id", "author_id"]).where(F.col("replied_at") >= F.col("asked_at"))
     answered = answered.groupBy("message_id", "author_id").agg(F.min("replied_at").alias("replied_at"))
-    events = asked.select("author_id", _hour("asked_at").alias("hour"), F.lit(1).alias("a"), F.lit(0).alias("r"))
+    events = asked.select("author_id", T.utc_hour("asked_at").alias("hour"), F.lit(1).alias("a"), F.lit(0).alias("r"))
     events = events.unionByName(
-        answered.select("author_id", _hour("replied_at").alias("hour"), F.lit(0).alias("a"), F.lit(1).alias("r"))
+        answered.select("author_id", T.utc_hour("replied_at").alias("hour"), F.lit(0).alias("a"), F.lit(1).alias("r"))
     )
     hourly = events.groupBy("author_id", "hour").agg(
         F.sum("a").cast("bigint").alias("n_asked"), F.sum("r").cast("bigint").alias("n_answered")
@@ -628,9 +623,9 @@ def repeat_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_message = (
         raw.where(T.flag_is_true("inbound") & when.isNotNull() & F.col("author_id").isNotNull())
         .groupBy("message_id")
-        .agg(F.min("author_id").alias("customer"), F.min(_first_handle()).alias("brand"), F.min(when).alias("asked_at"))
+        .agg(F.min("author_id").alias("customer"), F.min(first_handle()).alias("brand"), F.min(when).alias("asked_at"))
     )
-    brands = _brand_handles(raw, "brand")
+    brands = brand_handles(raw, "brand")
     messages = attach_by_key(per_message, brands, "brand", how="left_semi", weight="message_count").withColumn(
         "contact", F.struct("customer", "brand")
     )

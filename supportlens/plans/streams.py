@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from supportlens.operators import features as FE
 from supportlens.operators import labeling as L
 from supportlens.plans import labeling, reports, sql_text, training
 from supportlens.operators import model as M
@@ -80,6 +82,30 @@ def stream_predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(scored.sink)
 
 
+def stream_request_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per UTC hour as they stream in: how many were rejected, and the share of words that training never saw."""
+    root = scratch_path(spark, "stream_monitor")
+    words = FE.term_counts(read_table(spark, tables_dir, LABELED_TEXTS))
+    counts = _paths(root, "hours")
+    S.run_all([S.update_groups(S.hourly_requests(_stream(spark, tables_dir, PREDICT_REQUESTS), words), counts)])
+    S.compact_groups(spark, counts.sink, ["hour_start"])
+    hours = S.latest_groups(spark, counts.sink, ["hour_start"])
+    return hours.withColumn("share_unknown", F.try_divide("n_unknown", "n_words"))
+
+
+STREAM_REQUEST_MONITOR_SQL = f"""
+WITH known AS (SELECT DISTINCT unnest({sql_text.tokens('clean_text')}) AS term FROM labeled_texts),
+     valid AS ({training.VALID_REQUESTS_SQL}),
+     words AS (SELECT request_id, unnest({sql_text.tokens(sql_text.clean('text'))}) AS term FROM valid),
+     per AS (SELECT request_id, count(*) AS n, count(*) FILTER (WHERE term NOT IN (SELECT term FROM known)) AS unseen
+             FROM words GROUP BY 1)
+SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS n_requests,
+       count(*) FILTER (WHERE v.request_id IS NULL) AS n_rejected,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS n_words, CAST(coalesce(sum(unseen), 0) AS BIGINT) AS n_unknown,
+       coalesce(sum(unseen), 0) / nullif(coalesce(sum(n), 0), 0) AS share_unknown
+FROM predict_requests r LEFT JOIN valid v USING (request_id) LEFT JOIN per USING (request_id) GROUP BY 1
+"""
+
 STREAM_CURATE_MESSAGES_SQL = f"SELECT * FROM {sql_text.curated()}"
 STREAM_KEYWORD_LABELS_SQL = labeling.LABEL_MESSAGES_KEYWORD_SQL
 STREAM_DAILY_CATEGORY_COUNTS_SQL = labeling.DAILY_CATEGORY_COUNTS_SQL

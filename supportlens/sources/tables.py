@@ -10,6 +10,7 @@ RAW_MESSAGES = "raw_messages"
 LABELED_TEXTS = "labeled_texts"
 PREDICT_REQUESTS = "predict_requests"
 CATEGORY_TERMS = "category_terms"
+SENTIMENT_TEXTS = "sentiment_texts"
 
 
 def table_path(tables_dir: str, name: str) -> str:

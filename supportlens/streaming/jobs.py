@@ -219,6 +219,29 @@ def scored_requests(model: PipelineModel, valid: DataFrame) -> DataFrame:
     )
 
 
+def hourly_requests(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Running counts per UTC hour of `received_at`: requests, rejected ones, their words and words not in `vocabulary`.
+
+    `vocabulary` has `term` and `term_count`. Every word is one row here, and a
+    request counts with its first, so one aggregate holds all counts.
+    """
+    parsed = requests.select(
+        "request_id", T.utc_hour("received_at").alias("hour_start"), parse_request(F.col("payload")).alias("r")
+    )
+    words = parsed.select(
+        "request_id", "hour_start", "r.valid", F.posexplode_outer(T.tokens(T.clean_text("r.text"))).alias("pos", "term")
+    )
+    known = vocabulary.select("term", "term_count", F.lit(True).alias("known"))
+    found = attach_by_key(words, known, "term", weight="term_count", spread=F.col("request_id"))
+    first = F.coalesce(F.col("pos") == 0, F.lit(True))
+    return found.groupBy("hour_start").agg(
+        F.count_if(first).alias("n_requests"),
+        F.count_if(~F.col("valid")).alias("n_rejected"),  # a rejected request has no words, so one row
+        F.count("term").alias("n_words"),
+        F.count_if(F.col("term").isNotNull() & F.col("known").isNull()).alias("n_unknown"),
+    )
+
+
 def run_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to finish; re-raise the first failure."""
     for q in queries:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("raw_messages", "labeled_texts", "predict_requests", "category_terms")
+TABLES = ("raw_messages", "labeled_texts", "predict_requests", "category_terms", "sentiment_texts")
 
 
 def duck_frame(tables_dir: str, sql: str) -> pd.DataFrame:

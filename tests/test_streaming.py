@@ -7,6 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from supportlens.operators import curation as C
+from supportlens.operators import features as FE
+from supportlens.operators import joins as J
 from supportlens.operators import labeling as L
 from supportlens.operators import model as M
 from supportlens.plans import training
@@ -111,3 +113,21 @@ def test_request_stream_equals_batch_scoring(spark, small_dir, scratch):
     n_rejected = spark.read.parquet(rejected.sink).count()
     assert got.count() + n_rejected == requests.count()
     assert spark.read.parquet(rejected.sink).where(F.col("reason").isNull()).count() == 0
+
+
+def test_request_monitor_restarts_without_double_counting(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(J, "BROADCAST_ROW_LIMIT", 0)  # hot words are salted on the way
+    monkeypatch.setattr(J, "MAX_HOT_KEYS", 20)
+    requests, parts = _split(spark, small_dir, "predict_requests", os.path.join(scratch, "parts"))
+    words = FE.term_counts(spark.read.parquet(os.path.join(small_dir, "labeled_texts.parquet")))
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    paths = S.StreamPaths(os.path.join(scratch, "hours"), os.path.join(scratch, "hours_ck"))
+    for upto in (2, 2, PARTS):
+        _arrive(parts, inbox, upto)
+        stream = S.read_stream(spark, inbox, requests.schema, files_per_trigger=1)
+        S.run_all([S.update_groups(S.hourly_requests(stream, words), paths)])
+    got = S.latest_groups(spark, paths.sink, ["hour_start"])
+    want = S.hourly_requests(requests, words)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.agg(F.sum("n_requests")).first()[0] == requests.count()
