@@ -23,11 +23,12 @@ from supportlens.workspace import materialize
 LEAST_WORDS = 50
 GRAM_WORDS = 4
 WINDOW = 20  # successive grams of which one is an anchor
-CROWDED = 20_000  # suffixes with the same next words that one task compares, at least
-MOST_CROWDED = 10_000  # most heads, shared by more suffixes than that, that every task is told of
+CROWDED = 10_000  # heads that hold more than one in so many suffixes are crowded
+MOST_TOGETHER = 1_000_000  # suffixes with the same head that one task compares, at most: about 200 MB
+CHUNK = 1 << 18  # positions looked at in one go
 
 HEADS_SCHEMA = "head long, n long"
-SUFFIX_SCHEMA = "head long, doc_id long, at int, around binary"
+SUFFIX_SCHEMA = "head long, doc_id long, at long, runs binary"
 WINDOW_SCHEMA = "run long, sure boolean, doc_id long, start_word long, end_word long"
 
 
@@ -47,21 +48,45 @@ def _anchors(found: W.Words, reach: int) -> tuple[np.ndarray, np.ndarray, np.nda
     start = np.arange(len(grams) - WINDOW + 1)
     row = np.searchsorted(found.first, start, "right") - 1
     start = start[start + WINDOW + GRAM_WORDS - 1 <= found.first[row + 1]]
-    least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)[start].argmin(axis=1)
-    at = np.unique(start + least)
+    near = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
+    parts = [start[k : k + CHUNK] for k in range(0, len(start), CHUNK)]
+    at = np.unique(np.concatenate([none, *(np.unique(p + near[p].argmin(axis=1)) for p in parts)]))
     row = np.searchsorted(found.first, at, "right") - 1
     whole = at + reach <= found.first[row + 1]
     at, row = at[whole], row[whole]
     return at, row, _hash_runs(words, at, reach).view(np.int64)
 
 
-def _runs_around(found: W.Words, at: np.ndarray, row: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(suffix, start, hash) of every run of `least` words that lies around an anchor; runs with other anchors differ."""
-    before = np.arange(WINDOW)
-    start = at[:, None] - before
-    suffix, place = np.nonzero((start >= found.first[row][:, None]) & (start + least <= found.first[row + 1][:, None]))
-    start = start[suffix, place]
-    return suffix, start, W.mix(_hash_runs(found.hashes, start, least) + before[place].astype(np.uint64))
+def _runs_around(found: W.Words, at: np.ndarray, row: np.ndarray, least: int) -> np.ndarray:
+    """(suffix, before): hash of the `least` words from so many words before each anchor; 0 beyond the document."""
+    out = np.zeros((len(at), WINDOW), np.uint64)
+    for before in range(WINDOW):
+        start = at - before
+        inside = np.flatnonzero((start >= found.first[row]) & (start + least <= found.first[row + 1]))
+        out[inside, before] = W.mix(_hash_runs(found.hashes, start[inside], least) + np.uint64(before))
+    return out
+
+
+def _counts(parts: Iterator[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Keys of a task with how often each occurs, merged as far as memory allows."""
+    held, size = [], 0
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        keys, index = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(index, n, len(keys)).astype(np.int64)
+
+    for keys in parts:
+        held.append(np.unique(keys, return_counts=True))
+        size += len(held[-1][0])
+        if size > 4 * CHUNK:
+            held = [merge()]
+            size = len(held[0][0])
+            if size > 2 * CHUNK:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], names)
+                held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in merge()], names)
 
 
 def _among(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
@@ -71,20 +96,13 @@ def _among(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return listed[np.minimum(np.searchsorted(listed, keys), len(listed) - 1)] == keys
 
 
-def _repeated_windows(rows: pa.Table, least: int, side: int) -> pa.RecordBatch:
-    """Extend suffixes that share a head: the parts of `least` words around each that another one repeats."""
-    around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint32).reshape(-1, 2 * side).astype(np.uint64)
-    group = W.mix(rows["head"].to_numpy().view(np.uint64))
-    left = np.full(len(group), -1)
-    right = np.full(len(group), -1)
-    for before in range(side + 1):
-        part = around[:, side - before : 2 * side - before]
-        inside = (part != 0).all(axis=1)
-        key = group.copy()
-        for column in part.T:
-            key = key * np.uint64(0x9E3779B97F4A7C15) + column
-        _, index, count = np.unique(W.mix(key), return_inverse=True, return_counts=True)
-        twice = inside & (np.bincount(index, inside)[index] > 1)
+def _repeated_windows(rows: pa.Table, least: int) -> pa.RecordBatch:
+    """Extend suffixes to the left and right: the part around each that whole runs of `least` words repeat."""
+    runs = np.frombuffer(b"".join(rows["runs"].to_pylist()), np.uint64).reshape(-1, WINDOW)
+    left, right = np.full((2, len(runs)), -1)
+    for before in range(WINDOW):
+        _, index, count = np.unique(runs[:, before], return_inverse=True, return_counts=True)
+        twice = (count[index] > 1) & (runs[:, before] != 0)
         left[twice] = before
         right[twice & (right < 0)] = least - before
     hit = left >= 0
@@ -118,13 +136,13 @@ def _crowded_runs(docs: DataFrame, heads: np.ndarray, least: int, reach: int, li
             found = W.split(block.column("text"))
             at, row, head = _anchors(found, reach)
             busy = _among(head, sent.value)
-            suffix, start, run = _runs_around(found, at[busy], row[busy], least)
-            yield block, found.first, row[busy][suffix], start, run
+            at, row = at[busy], row[busy]
+            run = _runs_around(found, at, row, least)
+            suffix, before = np.nonzero(run)
+            yield block, found.first, row[suffix], at[suffix] - before, run[suffix, before]
 
     def count(batches):
-        for *_, run in runs(batches):
-            key, n = np.unique(run.view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["run", "n"])
+        yield from _counts((run.view(np.int64) for *_, run in runs(batches)), ["run", "n"])
 
     counted = materialize(docs.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n > 1"))
     often = np.sort(counted.where(F.col("n") > limit).select("run").toArrow()["run"].to_numpy())
@@ -154,7 +172,9 @@ def _crowded_runs(docs: DataFrame, heads: np.ndarray, least: int, reach: int, li
     return found.where("sure OR same > 1").select("doc_id", "start_word", "end_word")
 
 
-def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, crowded: int = CROWDED) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, least_words: int = LEAST_WORDS, crowded: int = CROWDED, together: int = MOST_TOGETHER
+) -> DataFrame:
     """Every stretch of a document made of runs of `least_words` words that occur elsewhere too.
 
     Returns `doc_id`, `start_word`, `end_word` (counted in words from 0, end
@@ -163,9 +183,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, crowded:
     with the same `doc_id` are reported together. Null, empty and shorter texts
     have no passages. Other columns are ignored.
 
-    Where more than `crowded` suffixes (in large corpora, a ten-thousandth of
-    all) go on with the same words, whole runs are counted instead of compared
-    in one task; the result is the same.
+    Where more than one in `crowded` suffixes, or more than `together`, go on with
+    the same words, whole runs are counted instead of compared in one task; the
+    result is the same.
     """
     side = WINDOW - 1
     reach = least_words - side
@@ -174,13 +194,12 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, crowded:
     docs = docs.select("doc_id", "text")
 
     def heads(batches):
-        for block in W.blocks(batches):
-            key, count = np.unique(_anchors(W.split(block.column("text")), reach)[2], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(count)], ["head", "n"])
+        found = (_anchors(W.split(block.column("text")), reach)[2].astype(np.int64) for block in W.blocks(batches))
+        yield from _counts(found, ["head", "n"])
 
     repeated = materialize(docs.mapInArrow(heads, HEADS_SCHEMA).groupBy("head").agg(F.sum("n").alias("n")).where("n > 1"))
     known = KeyFilter.build(repeated.select("head"))
-    limit = max(crowded, (repeated.agg(F.sum("n")).first()[0] or 0) // MOST_CROWDED)
+    limit = min(together, (repeated.agg(F.sum("n")).first()[0] or 0) // crowded)
     busy = np.sort(repeated.where(F.col("n") > limit).select("head").toArrow()["head"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast((known, busy))
 
@@ -191,20 +210,16 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, crowded:
             at, row, head = _anchors(found, reach)
             listed = known.holds(head) & ~_among(head, busy)
             at, row, head = at[listed], row[listed], head[listed]
-            short = np.concatenate([(found.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(1, np.uint32)])
-            offset = np.concatenate([np.arange(-side, 0), np.arange(reach, reach + side)]).astype(np.int64)
-            place = at[:, None] + offset
-            outside = (place < found.first[row][:, None]) | (place >= found.first[row + 1][:, None])
-            around = short[np.where(outside, len(short) - 1, place)]
-            data = pa.Array.from_buffers(pa.binary(8 * side), len(at), [None, pa.py_buffer(around.tobytes())])
+            runs = _runs_around(found, at, row, least_words)
+            data = pa.Array.from_buffers(pa.binary(8 * WINDOW), len(at), [None, pa.py_buffer(runs.tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(head, pa.int64()),
                     block.column("doc_id").take(pa.array(row)),
-                    pa.array((at - found.first[row]).astype(np.int32)),
+                    pa.array(at - found.first[row]),
                     data.cast(pa.binary()),
                 ],
-                ["head", "doc_id", "at", "around"],
+                ["head", "doc_id", "at", "runs"],
             )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,10 +232,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, crowded:
             head = rest["head"].to_numpy()
             cut = int(np.searchsorted(head, head[-1]))  # the last group may go on in the next batch
             if cut:
-                yield _repeated_windows(rest.slice(0, cut), least_words, side)
+                yield _repeated_windows(rest.slice(0, cut), least_words)
                 rest = rest.slice(cut)
         if rest is not None and rest.num_rows:
-            yield _repeated_windows(rest, least_words, side)
+            yield _repeated_windows(rest, least_words)
 
     sorted_suffixes = docs.mapInArrow(suffixes, SUFFIX_SCHEMA).repartition("head").sortWithinPartitions("head")
     spans = sorted_suffixes.mapInArrow(extend, "doc_id long, start_word long, end_word long")

@@ -101,7 +101,7 @@ def test_components_by_star_rounds(spark):
         assert got == {n: 0 if n <= 40 else 100 for a, b in links[:-2] for n in (a, b)}
 
 
-@pytest.mark.parametrize("crowded", [repeats.CROWDED, 3, 1])
+@pytest.mark.parametrize("crowded", [1, 30, repeats.CROWDED])
 def test_repeated_passages(docs, rows, crowded):
     seen, want = Counter(), set()
     for _, text, *_ in rows:
@@ -273,3 +273,43 @@ def test_empty_tables(spark, empty):
         vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")),
     ):
         assert out.count() == 0
+
+
+def test_gradients_of_the_network_equal_finite_differences():
+    draw = np.random.default_rng(7)
+    network = recurrent.Network(draw.integers(1, 99, recurrent.VOCABULARY))
+    for k, v in network.weights.items():
+        network.weights[k] = v + draw.normal(0, 0.5, v.shape)
+    before = draw.integers(0, 40, (6, 5))
+    symbol = draw.integers(0, recurrent.VOCABULARY, (6, 5))
+    before[3, 2], symbol[4:, 4] = recurrent.END, -1
+    start = draw.normal(size=(5, recurrent.STATE))
+
+    def loss():
+        """The mean loss by a plain pass with one state after the other."""
+        w, total, n = network.weights, 0.0, 0
+        for lane in range(5):
+            h = start[lane]
+            for t in range(6):
+                h = h * (before[t, lane] != recurrent.END)
+                x, u = (np.split(v, 3) for v in (w["x"][before[t, lane]], h @ w["u"]))
+                keep, reset = (1 / (1 + np.exp(-x[k] - u[k])) for k in (0, 1))
+                fresh = np.tanh(x[2] + reset * u[2])
+                h = keep * h + (1 - keep) * fresh
+                if symbol[t, lane] >= 0:
+                    group, member = divmod(int(symbol[t, lane]), recurrent.PER_CLASS)
+                    for scores, at in ((h @ w["c"] + w["cb"], group), (h @ w["w"][group] + w["wb"][group], member)):
+                        total -= scores[at] - np.log(np.exp(scores).sum())
+                    n += 1
+        return total / n
+
+    slope, _ = network.slopes(before, symbol, start)
+    for k, weight in network.weights.items():
+        busy = np.argsort(-np.abs(slope[k]).ravel())[:6]
+        for at in [*busy, *draw.integers(0, weight.size, 3)]:
+            old, found = weight.flat[at], []
+            for step in (1e-4, -1e-4):
+                weight.flat[at] = old + step
+                found.append(loss())
+            weight.flat[at] = old
+            assert np.isclose((found[0] - found[1]) / 2e-4, slope[k].flat[at], rtol=1e-3, atol=1e-6)
