@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import copy
 import heapq
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -35,12 +36,28 @@ COMMON_WORDS = 500_000  # words sent to every task with their counts; others are
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function. Changes x."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _shares(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Softmax of each column, and the logarithm of what it was divided by. Changes x."""
+    top = x.max(axis=0)
+    x -= top
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    x /= total
+    return x, top + np.log(total)
+
+
+def _runs(values: np.ndarray, most: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that sorts small whole numbers, and (value, from, to) of each that occurs."""
+    order = np.argsort(values.astype(np.int16), kind="stable")
+    edges = np.searchsorted(values[order], np.arange(most + 1)).tolist()
+    return order, [(k, edges[k], edges[k + 1]) for k in range(most) if edges[k] < edges[k + 1]]
 
 
 @dataclass
@@ -105,24 +122,30 @@ class Network:
             "wb": np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32),
         }
 
-    def step(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        gates, pull = self.weights["x"][before], state @ self.weights["u"]
-        both = _squash(gates[:, : 2 * STATE] + pull[:, : 2 * STATE])
-        keep, reset = both[:, :STATE], both[:, STATE:]
-        fresh = np.tanh(gates[:, 2 * STATE :] + reset * pull[:, 2 * STATE :])
-        return fresh + keep * (state - fresh), keep, reset, fresh, pull[:, 2 * STATE :]
+    def parts(self, name: str) -> np.ndarray:
+        """The weights `x` or `u` as one block for each gate, which numpy works through without gaps."""
+        weight = self.weights[name]
+        return np.ascontiguousarray(weight.reshape(len(weight), 3, STATE).transpose(1, 0, 2))
+
+    def step(self, gates: np.ndarray, state: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state of each lane, from what the symbols before it and its state (through `turn`) send to the gates."""
+        pull = np.matmul(state, turn)
+        keep, reset = _squash(gates[:2] + pull[:2])
+        fresh = np.tanh(gates[2] + reset * pull[2])
+        return fresh + keep * (state - fresh), keep, reset, fresh, pull[2]
 
     def log_probabilities(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each symbol after its state."""
-        group, member = symbols // PER_CLASS, symbols % PER_CLASS
-        out = _log_softmax(states @ self.weights["c"] + self.weights["cb"])[np.arange(len(symbols)), group]
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
-            rows = order[edges[k] : edges[k + 1]]
-            if len(rows):
-                inner = _log_softmax(states[rows] @ self.weights["w"][k] + self.weights["wb"][k])
-                out[rows] += inner[np.arange(len(rows)), member[rows]]
+        order, classes = _runs(symbols // PER_CLASS, CLASSES)
+        sorted_states, member = states[order].T, symbols[order] % PER_CLASS
+        scores = self.weights["c"].T @ sorted_states + self.weights["cb"][:, None]
+        found = np.empty(len(symbols), np.float32)
+        for k, start, end in classes:
+            found[start:end] = scores[k, start:end]
+            inner = self.weights["w"][k].T @ sorted_states[:, start:end] + self.weights["wb"][k][:, None]
+            found[start:end] += inner[member[start:end], np.arange(end - start)] - _shares(inner)[1]
+        out = np.empty_like(found)
+        out[order] = found - _shares(scores)[1]
         return out
 
     def score(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -132,15 +155,16 @@ class Network:
             return total
         lanes = lay_out(symbols, first, LANES)
         state = np.zeros((lanes.symbol.shape[1], STATE), np.float32)
+        inputs, turn = self.parts("x"), self.parts("u")
         for start in range(0, len(lanes.symbol), STEPS):
             end = min(start + STEPS, len(lanes.symbol))
             active = int(np.searchsorted(-lanes.lengths, -start))
             state = state[:active]
             states = np.empty((end - start, active, STATE), np.float32)
-            for t in range(start, end):
-                before = lanes.before[t, :active]
-                state = self.step(before, state * (before != END)[:, None])[0]
-                states[t - start] = state
+            before = lanes.before[start:end, :active]
+            gates, going_on = np.take(inputs, before, axis=1), (before != END)[:, :, None]
+            for t in range(end - start):
+                states[t] = state = self.step(gates[:, t], state * going_on[t], turn)[0]
             symbol = lanes.symbol[start:end, :active]
             real = symbol >= 0
             found = self.log_probabilities(states[real], symbol[real].astype(np.int64))
@@ -150,38 +174,47 @@ class Network:
     def slopes(self, before: np.ndarray, symbol: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the mean loss over one window, and the state after it."""
         weights, held = self.weights, []
-        for row in before:
-            state = state * (row != END)[:, None]
-            out = self.step(row, state)
+        gates, turn, going_on = np.take(self.parts("x"), before, axis=1), self.parts("u"), (before != END)[:, :, None]
+        for t in range(len(before)):
+            state = state * going_on[t]
+            out = self.step(gates[:, t], state, turn)
             held.append((state, *out))
             state = out[0]
+        old, new, keep, reset, fresh, pull = (np.stack(x) for x in zip(*held, strict=True))
         slope = {k: np.zeros_like(v) for k, v in weights.items()}
-        real = symbol >= 0
-        states, target = np.stack([h[1] for h in held])[real], symbol[real].astype(np.int64)
-        group, member = target // PER_CLASS, target % PER_CLASS
-        error = np.exp(_log_softmax(states @ weights["c"] + weights["cb"]))
-        error[np.arange(len(target)), group] -= 1
-        slope["c"], slope["cb"] = states.T @ error, error.sum(axis=0)
-        back = error @ weights["c"].T
-        for k in np.unique(group):
-            rows = np.flatnonzero(group == k)
-            error = np.exp(_log_softmax(states[rows] @ weights["w"][k] + weights["wb"][k]))
-            error[np.arange(len(rows)), member[rows]] -= 1
-            slope["w"][k], slope["wb"][k] = states[rows].T @ error, error.sum(axis=0)
-            back[rows] += error @ weights["w"][k].T
-        outer = np.zeros((*symbol.shape, STATE), np.float32)
-        outer[real] = back
-        through, inputs = np.zeros_like(state), []
+        # The softmax: symbols sorted by class, one column each.
+        real = np.flatnonzero(symbol.ravel() >= 0)
+        target = symbol.ravel()[real]
+        order, classes = _runs(target // PER_CLASS, CLASSES)
+        real, member = real[order], target[order] % PER_CLASS
+        states = np.ascontiguousarray(new.reshape(-1, STATE)[real].T)
+        error = _shares(weights["c"].T @ states + weights["cb"][:, None])[0]
+        for k, start, end in classes:
+            error[k, start:end] -= 1
+        slope["c"], slope["cb"] = states @ error.T, error.sum(axis=1)
+        back = weights["c"] @ error
+        for k, start, end in classes:
+            inner = _shares(weights["w"][k].T @ states[:, start:end] + weights["wb"][k][:, None])[0]
+            inner[member[start:end], np.arange(end - start)] -= 1
+            slope["w"][k], slope["wb"][k] = states[:, start:end] @ inner.T, inner.sum(axis=1)
+            back[:, start:end] += weights["w"][k] @ inner
+        outer = np.zeros((symbol.size, STATE), np.float32)
+        outer[real] = back.T
+        outer = outer.reshape(*symbol.shape, STATE)
+        # The gates: all that does not depend on later steps is computed for the whole window.
+        to_fresh = (1 - keep) * (1 - fresh * fresh)
+        each = np.stack([(old - fresh) * keep * (1 - keep), to_fresh * pull * reset * (1 - reset), to_fresh * reset])
+        downs, through, turn_back = np.empty_like(outer), np.zeros_like(state), np.ascontiguousarray(turn.transpose(0, 2, 1))
         for t in range(len(before) - 1, -1, -1):
-            old, _, keep, reset, fresh, pull = held[t]
-            down = outer[t] + through
-            inner = down * (1 - keep) * (1 - fresh * fresh)
-            gates = np.hstack([down * (old - fresh) * keep * (1 - keep), inner * pull * reset * (1 - reset)])
-            inputs.append(np.hstack([gates, inner]))
-            pulled = np.hstack([gates, inner * reset])
-            slope["u"] += old.T @ pulled
-            through = (down * keep + pulled @ weights["u"].T) * (before[t] != END)[:, None]
-        np.add.at(slope["x"], before[::-1].ravel(), np.concatenate(inputs))
+            down = np.add(outer[t], through, out=downs[t])
+            through = (down * keep[t] + np.matmul(each[:, t] * down, turn_back).sum(axis=0)) * going_on[t]
+        each *= downs
+        slope["u"] = np.hstack([old.reshape(-1, STATE).T @ gate.reshape(-1, STATE) for gate in each])
+        each[2] = downs * to_fresh
+        order, symbols = _runs(before.ravel(), VOCABULARY)
+        starts = [start for _, start, _ in symbols]
+        sums = [np.add.reduceat(gate.reshape(-1, STATE)[order], starts) for gate in each]
+        slope["x"][[k for k, _, _ in symbols]] = np.hstack(sums)
         return {k: v / max(1, len(target)) for k, v in slope.items()}, state
 
     def fit(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.01) -> int:
@@ -275,12 +308,26 @@ def _learn(docs: DataFrame, model: Model) -> None:
 
         used = network.fit(texts())
         if used:
-            flat = np.concatenate([v.ravel() for v in network.weights.values()]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([used]), pa.array([flat.tobytes()], pa.binary())], ["used", "weights"])
+            yield weighed(used, used * np.concatenate([v.ravel() for v in network.weights.values()]).astype(np.float64))
+
+    def weighed(used: int, weights: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([used]), pa.array([weights.tobytes()], pa.binary())], ["used", "weights"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used, total = 0, 0.0
+        for batch in batches:
+            for n, weights in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                used, total = used + n, total + np.frombuffer(weights)
+        if used:
+            yield weighed(used, total)
 
+    schema = "used long, weights binary"
+    learned = materialize(docs.select("text").mapInArrow(learn, schema), "weights")
+    # Added up in the executors first: the driver sees the square root of the tasks' weights, one after the other.
+    few = math.isqrt(learned.count()) + 1
     total, model.learned = 0.0, 0
-    for used, weights in materialize(docs.select("text").mapInArrow(learn, "used long, weights binary")).toLocalIterator():
-        total = total + used * np.frombuffer(weights, np.float32).astype(np.float64)
+    for used, weights in learned.repartition(few).mapInArrow(add, schema).toLocalIterator():
+        total = total + np.frombuffer(weights)
         model.learned += used
     at = 0
     for k, v in model.network.weights.items() if model.learned else ():
