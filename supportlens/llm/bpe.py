@@ -91,17 +91,18 @@ class WordIds(dict):
 
 
 class Spelled(dict):
-    """By key of a piece: its ids as bytes, the same in decimal, and the bytes they stand for."""
+    """By key of a piece: its ids as bytes, the same in decimal if asked for, and the bytes they stand for."""
 
-    def __init__(self, words: WordIds):
+    def __init__(self, words: WordIds, decimal: bool = True, kept: int = KEPT_WORDS):
         super().__init__()
-        self.words, self.pieces = words, words.pieces()
+        self.words, self.pieces, self.decimal, self.kept = words, words.pieces(), decimal, kept
 
-    def __missing__(self, key: str) -> tuple[bytes, bytes, bytes]:
+    def __missing__(self, key: str) -> tuple[bytes, bytes | None, bytes]:
         ids = self.words[key]
         numbers = np.frombuffer(ids, "<u4").tolist()
-        value = ids, ",".join(map(str, numbers)).encode(), b"".join([self.pieces[i] for i in numbers])
-        if len(self) < KEPT_WORDS:
+        decimal = ",".join(map(str, numbers)).encode() if self.decimal else None
+        value = ids, decimal, b"".join([self.pieces[i] for i in numbers])
+        if len(self) < self.kept:
             self[key] = value
         return value
 
@@ -215,7 +216,8 @@ def recode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "token_ids")]
 
     def code(batches):
-        words = Spelled(WordIds(tokenizer, known.value, kept=0))  # not kept: later jobs need the memory
+        # Not kept for later tasks, and few words remembered: the jobs before and after need the memory.
+        words = Spelled(WordIds(tokenizer, known.value, kept=0), decimal=False, kept=TABLE_WORDS)
         for block in blocks(batches):
             coded = [[words[k] for k in cut(text or "")] for text in block.column("text").to_pylist()]
             ids = [np.frombuffer(b"".join([x[0] for x in c]), "<u4") for c in coded]
