@@ -279,12 +279,13 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     groups = similar_documents(docs, width, percent).where("doc_id IS NOT NULL")
     ids = groups.groupBy("doc_id").agg(
-        F.count("*").alias("_rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("_kept")
+        F.count("*").alias("rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept")
     )
-    unclear = materialize(ids.where("NOT _kept OR _rows > 1"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id"))
+    unclear = materialize(ids.where("NOT kept OR rows > 1"))
+    # The caller's columns travel as one, so none can clash with those added here.
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id").alias("key"))
     keys = unclear.select(F.xxhash64("doc_id").alias("key"))
-    clear = matching(keyed, "_key", keys, wanted=False).select(docs.columns)
-    rows = matching(keyed, "_key", keys).join(unclear, "doc_id", "left").where("_kept IS NULL OR _kept")
-    several = rows.where("_rows > 1").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return clear.unionByName(rows.where("_rows IS NULL OR _rows = 1").select(docs.columns)).unionByName(several)
+    clear = matching(keyed, "key", keys, wanted=False).select("doc.*")
+    rows = matching(keyed, "key", keys).join(unclear, F.col("doc.doc_id") == unclear["doc_id"], "left").where("kept IS NULL OR kept")
+    several = rows.where("rows > 1").select("doc.*").dropDuplicates(["doc_id", "text"])
+    return clear.unionByName(rows.where("rows IS NULL OR rows = 1").select("doc.*")).unionByName(several)

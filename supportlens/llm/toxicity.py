@@ -9,6 +9,7 @@ less what chance explains, and are trained with the filters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -214,13 +215,27 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     kept = docs.drop("score", "toxic")
 
     def rate(batches):
-        network, cutoffs = sent.value.network, sent.value.cutoffs
-        for block in W.blocks(batches):
-            scores = network.score(W.split(block.column("text")))
-            least = np.array([cutoffs.get(x, CUTOFF) for x in block.column("lang").to_pylist()]).reshape(-1)
-            yield pa.RecordBatch.from_arrays(
-                [*block.columns, pa.array(scores), pa.array(scores >= least)], [*block.schema.names, "score", "toxic"]
-            )
+        for block, scores, toxic in _rated(batches, sent.value):
+            yield pa.RecordBatch.from_arrays([*block.columns, pa.array(scores), pa.array(toxic)], [*block.schema.names, "score", "toxic"])
 
     schema = kept.select("*", F.lit(0.0).alias("score"), F.lit(True).alias("toxic")).schema
     return kept.mapInArrow(rate, schema)
+
+
+def _rated(batches: Iterator[pa.RecordBatch], classifier: Classifier) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Blocks of rows with their scores and whether each reaches its language's cutoff."""
+    for block in W.blocks(batches):
+        scores = classifier.network.score(W.split(block.column("text")))
+        least = np.array([classifier.cutoffs.get(x, CUTOFF) for x in block.column("lang").to_pylist()]).reshape(-1)
+        yield block, scores, scores >= least
+
+
+def without_toxic(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """The rows of `docs` that `score` does not call toxic; all columns stay."""
+    sent = docs.sparkSession.sparkContext.broadcast(classifier)
+
+    def choose(batches):
+        for block, _, toxic in _rated(batches, sent.value):
+            yield block.filter(pa.array(~toxic))
+
+    return docs.mapInArrow(choose, docs.schema)

@@ -313,3 +313,15 @@ def test_gradients_of_the_network_equal_finite_differences():
                 found.append(loss())
             weight.flat[at] = old
             assert np.isclose((found[0] - found[1]) / 2e-4, slope[k].flat[at], rtol=1e-3, atol=1e-6)
+
+
+def test_callers_columns_come_back_unchanged(spark):
+    names = ["_key", "_rows", "_kept", "key", "rows", "kept", "text_key", "text_hash", "spans", "_spans", "score", "toxic", "doc"]
+    # made-up rows: a near copy and an address
+    rows = [(1, "mail me at a.b@example.com " * 9, "en"), (2, "mail me at a.b@example.com " * 9, "en"), (3, None, None), (4, "clean", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumns({n: F.lit(f"own {n}") for n in names})
+    own = tuple(f"own {n}" for n in names)
+    clean = toxicity.train(docs, docs.selectExpr("doc_id", "0 AS toxic"))
+    for kept, ids in ((similar_sets.keep_one_of_each(docs), [1, 3, 4]), (personal_data.redact(docs), [1, 2, 3, 4]), (toxicity.without_toxic(docs, clean), [1, 2, 3, 4])):
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id, r[3:]) for r in kept.collect()) == [(i, own) for i in ids]
