@@ -31,7 +31,7 @@ from supportlens.operators.joins import attach_by_key
 from supportlens.workspace import materialize
 
 BAND_RATIO = 1.3  # largest over smallest set size of a band
-TILE_SETS = 256
+TILE_SETS, TILE_SHINGLES = 1024, 1 << 20  # most of a tile, on average; a task compares two
 ATTEMPTS = 4  # ways to deal shingles out to parts before signatures of empty parts are sent
 BUFFERED = 1 << 19  # signatures a task holds before it merges and sends them
 
@@ -216,10 +216,12 @@ def _linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarra
 
 def exact_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that connect exactly the similar sets, from all comparisons inside each group of candidates."""
-    groups = candidates.groupBy("component").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles"))
-    members = materialize(candidates.join(groups, "component").withColumnRenamed("node", "set_id"))
-    keys = sets.groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(members, "set_id", "left_semi")
-    wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter.build(keys.select("text_key")))
+    each = sets.groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"))
+    each = materialize(candidates.withColumnRenamed("node", "set_id").join(each, "set_id"))
+    tiles = F.greatest(F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("size") / TILE_SHINGLES)).cast("int")
+    groups = each.groupBy("component").agg(tiles.alias("tiles"))
+    members = materialize(each.join(groups, "component").select("component", "set_id", "tiles"))
+    wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter.build(each.select("text_key")))
 
     def read(batches):
         sent = set()
