@@ -88,6 +88,7 @@ def build(rows: DataFrame, group: str, order: str) -> Manifest:
     by digest. Equal groups of any size are sorted and hashed in parts, never in
     one task.
     """
+    rows = materialize(rows, "digests")  # a sort reads its input twice, and digests take a scan of all texts
     tie = rows.withColumn("__tie", F.monotonically_increasing_id())  # lets equal rows lie in several partitions
     keys = [F.col(c).asc_nulls_first() for c in (group, order, "leaf", "__tie")]
     numbered = number_rows(tie, keys, "__seq").drop("__tie")
