@@ -54,12 +54,13 @@ def encode_label(category: Column, names: list[str]) -> Column:
 
 def term_counts(texts: DataFrame, text_col: str = "clean_text") -> DataFrame:
     """(term, term_count, doc_count) over all rows; null text has no terms."""
-    words = F.array_sort(T.tokens(text_col))
-    marked = F.transform(words, lambda w, i: F.struct(w.alias("term"), ((i == 0) | (F.get(words, i - 1) != w)).alias("new")))
+    words = T.tokens(text_col)
+    each = F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(1).alias("uses"), F.lit(0).alias("rows")))
+    once = F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("term"), F.lit(0).alias("uses"), F.lit(1).alias("rows")))
     return (
-        texts.select(F.inline(marked))
+        texts.select(F.inline(F.concat(each, once)))
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("term_count"), F.count_if("new").alias("doc_count"))
+        .agg(F.sum("uses").alias("term_count"), F.sum("rows").alias("doc_count"))
     )
 
 
@@ -101,20 +102,21 @@ def token_ids(rows: DataFrame, vocab: DataFrame, text_col: str, length: int, unk
 
     One pass: every token is looked up (hot words are salted when the vocabulary
     is too big to broadcast), then tokens are grouped by their row again. The
-    row itself travels with its first token.
+    row itself travels once, beside its tokens.
     """
-    whole = F.struct(*[F.col(c) for c in rows.columns])
-    numbered = rows.select(F.monotonically_increasing_id().alias("__rid"), whole.alias("__row"), T.tokens(text_col).alias("__toks"))
-    positions = numbered.select("__rid", "__row", F.posexplode_outer("__toks").alias("__pos", "term")).select(
-        "__rid", "__pos", "term", F.when(F.coalesce("__pos", F.lit(0)) == 0, F.col("__row")).alias("__row")
-    )
+    token = lambda pos, term, row: F.struct(pos.alias("__pos"), term.alias("term"), row.alias("__row"))
+    whole, no_row = F.struct(*[F.col(c) for c in rows.columns]), F.lit(None).cast(rows.schema)
+    itself = F.array(token(F.lit(None).cast("int"), F.lit(None).cast("string"), whole))
+    tokens = F.transform(T.tokens(text_col), lambda term, pos: token(pos, term, no_row))
+    numbered = rows.withColumn("__rid", F.monotonically_increasing_id())  # before the tokens, which share it
+    positions = numbered.select("__rid", F.inline(F.concat(itself, tokens)))
     looked_up = attach_by_key(positions, vocab.select("term", "term_count", "token_id"), "term", weight="term_count")
     token_id = F.coalesce("token_id", F.lit(unknown))
     fits = (F.col("__pos") < length - 2) & token_id.isNotNull()
     pairs = F.collect_list(F.when(fits, F.struct("__pos", token_id.alias("id"))))
     grouped = looked_up.groupBy("__rid").agg(
         F.first("__row", ignorenulls=True).alias("__row"),
-        F.array_sort(pairs)["id"].alias("__ids"),
+        F.sort_array(pairs)["id"].alias("__ids"),
         F.count("term").cast("int").alias("n_tokens"),
         F.count_if(F.col("term").isNotNull() & F.col("token_id").isNull()).cast("int").alias("n_unknown"),
     )
