@@ -92,6 +92,21 @@ def test_similar_documents(docs, rows, width, percent):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted({str(c) for i, _, c in want if i == c} | {"None"})
 
 
+def test_sketches_part_loose_groups_and_keep_similar_sets(spark):
+    # made-up texts: 40 families of three near copies, all taken for candidates of each other
+    draw = random.Random(5)
+    data = []
+    for family in range(40):
+        words = [f"w{draw.random()}" for _ in range(draw.randint(40, 300))]
+        data += [(3 * family + k, " ".join(words + [f"end{k}"])) for k in range(3)]
+    texts = spark.createDataFrame(data, "doc_id long, text string").withColumn("text_key", F.xxhash64("text"))
+    sets = materialize(similar_sets.document_sets(texts, 5))
+    one_group = sets.select(F.col("set_id").alias("node"), F.lit(1).cast("long").alias("component"))
+    tied = similar_sets.components(similar_sets.sketch_links(sets, one_group, 80)).join(sets, F.col("node") == F.col("set_id"))
+    groups = sorted(sorted(r[0]) for r in tied.groupBy("component").agg(F.collect_list("doc_id")).select("collect_list(doc_id)").collect())
+    assert groups == [[3 * k, 3 * k + 1, 3 * k + 2] for k in range(40)]
+
+
 def test_components_by_star_rounds(spark):
     draw = random.Random(2)
     links = [(i, i + 1) for i in range(40)] + [(100, draw.randrange(101, 160)) for _ in range(60)] + [(7, 7), (None, 3)]
