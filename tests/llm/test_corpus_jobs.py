@@ -213,6 +213,23 @@ def test_national_numbers_and_letter_only_passwords(spark):
     assert masked == ["call <secret>.", "or <secret> today", "SSN <secret>", "phone: <secret>", "password: <secret>", *texts[5:]]
 
 
+def test_trees_learn_from_every_proposed_span(spark, monkeypatch):
+    # made-up passwords and digests
+    key = F.md5(F.col("id").cast("string").cast("binary"))
+    text = F.when(F.col("id") % 2 == 0, F.concat(F.lit("password: "), key)).otherwise(key)
+    learned = []
+
+    class Spy(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.agg(F.sum("spans")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Spy)
+    found = personal_data.personal_data(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert found.where("size(spans) = 1 AND doc_id % 2 = 0").count() == 15_000
+    assert learned[0] > 23_000  # four fifths; the rest sets the threshold
+
+
 def test_license_spans(spark):
     df = spark.createDataFrame([(1, "x\nLicensed under the  apache License, Version 2.0."), (2, "licensed"), (3, None)], "doc_id long, text string")
     assert [(r.doc_id, r.license) for r in licenses.license_spans(df).collect()] == [(1, "Apache-2.0")]
