@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from supportlens.operators import features as FE
 from supportlens.operators import joins as J
 from supportlens.operators import model as M
-from supportlens.plans import training
+from supportlens.plans import jobs, training
 
 LABELED = "message_id long, clean_text string, category string"
 
@@ -116,6 +116,17 @@ def test_naive_bayes_table_matches_fitted_model(spark):
         assert math.isclose(sum(math.exp(table[(name, t)][1]) for t in vocab), 1.0, rel_tol=1e-9)
 
 
+def test_words_stay_in_a_table_and_score_like_the_bundle(spark, scratch, monkeypatch):
+    df = spark.createDataFrame(ROWS, LABELED)
+    texts = spark.createDataFrame([(1, "Late refund! http://x"), (2, None), (3, "unseen"), (4, "rude late late parcel"), (4, "rude late late parcel")], "id long, text string")
+    want = M.predict(M.train(df), texts).orderBy("id").collect()
+    monkeypatch.setattr(M, "CountVectorizer", None)  # the driver must not gather a vocabulary
+    jobs.train_job(df, f"{scratch}/model")
+    got = M.predict(M.load(f"{scratch}/model"), texts).orderBy("id").collect()
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+    assert np.allclose([r.probabilities for r in got], [r.probabilities for r in want], rtol=1e-9)
+
+
 def test_bundle_round_trip_and_cleaning(spark, scratch):
     df = spark.createDataFrame(ROWS, LABELED)
     model = M.train(df)
