@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from supportlens.operators import features as FE
 from supportlens.operators import joins as J
+from supportlens.operators import logistic
 from supportlens.operators import model as M
 from supportlens.plans import jobs, training
 
@@ -183,6 +184,30 @@ def test_logistic_reaches_the_optimum(spark):
     assert len(scored) == len(rows)
 
 
+def test_logistic_words_reach_the_optimum_in_few_passes(spark, monkeypatch, scratch):
+    # made-up rows with words that only one text has, some of them repeated, and one text under two labels
+    rows = ROWS + [(20 + i, f"late parcel n{i} n{i} m{i}" if i % 3 else f"refund n{i}", ("billing issue", "other")[i % 3 > 0]) for i in range(60)]
+    rows += [(90, "agent was rude", "other")]
+    df = spark.createDataFrame(rows, LABELED)
+    passes, minimize = [], logistic.minimize
+    monkeypatch.setattr(logistic, "minimize", lambda loss, at: minimize(lambda weights: passes.append(1) or loss(weights), at))
+    M.save(M.train_words(df, family="logistic"), scratch + "/model")
+    model = M.load(scratch + "/model")
+    assert 0 < len(passes) <= 100
+    words = {r.term: r for r in model.words.collect()}
+    assert set(words) == {t for r in rows for t in (r[1] or "").split()} and words["n1"].uses == 2
+    index = {t: j for j, t in enumerate(words)}
+    x = np.zeros((len(rows), len(words)))
+    for i, r in enumerate(rows):
+        for t in (r[1] or "").split():
+            x[i, index[t]] += 1
+    names = M.labels_of(model)
+    want = _numpy_logistic(x, np.array([names.index(r[2]) for r in rows]), len(names), 0.01)
+    got = {(r.message_id, r.category): r.probabilities for r in M.predict(model, df, "clean_text", already_clean=True).collect()}
+    for r, p in zip(rows, want, strict=True):
+        assert np.allclose(got[r[0], r[2]], p, rtol=1e-3)
+
+
 def test_holdout_beats_majority(spark, medium_dir):
     row = training.holdout_evaluation(spark, medium_dir).first()
     assert row.accuracy > row.majority_accuracy
