@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,28 @@ def test_similar_texts_are_nearly_the_most_similar(spark):
     assert good >= 0.95 * len(found)
 
 
+def test_neighbours_are_compared_in_bulk():
+    # made-up rows of two sort orders, in batches that cut through the neighbours of a query
+    draw = random.Random(5)
+    rows = [(k // 600, draw.random() < 0.5, f"k{k}", sorted({draw.randrange(-30, 30) for _ in range(draw.randint(1, 12))})) for k in range(1200)]
+    schema = pa.schema([("sorting", pa.int32()), ("is_query", pa.bool_()), ("key", pa.string()), ("codes", pa.list_(pa.int32()))])
+    table = pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema=schema)
+    counted = Counter()
+    shared = matching._shared
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(matching, "_shared", lambda codes, first, a, b: counted.update(calls=1, pairs=len(a)) or shared(codes, first, a, b))
+        found = {r["query"]: r for b in matching._neighbours(iter(table.to_batches(max_chunksize=100))) for r in b.to_pylist()}
+    for order in (0, 1):
+        own = [r for r in rows if r[0] == order]
+        texts = [(i, {*r[3]}) for i, r in enumerate(own) if not r[1]]
+        for i, (_, is_query, key, codes) in enumerate(own):
+            if is_query:
+                before, after = [t for j, t in texts if j < i], [t for j, t in texts if j > i]
+                best = max(_share({*codes}, t) for t in before[-8:] + after[:8])
+                assert (found[key]["share"] if key in found else 0) == pytest.approx(best)
+    assert counted["pairs"] < 4 * sum(r[1] for r in rows)  # the other pairs of 16 for each query are ruled out by their bits
+
+
 def test_drafted_replies(spark):
     # made-up messages: answered, unanswered, answered without text, answered by another customer, and a repeated reply
     rows = [
