@@ -192,6 +192,15 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
     assert ((out["score"] >= 0.7) == (out["toxic"] == 1)).mean() >= 0.93
 
 
+def test_every_labeled_document_counts_for_toxicity(spark):
+    # made-up documents: with one kind of label, all scores are its share of all of them
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text", "'en' AS lang")
+    clean = toxicity.train(docs, docs.selectExpr("doc_id", "0 AS toxic"))
+    assert toxicity.score(docs.limit(1), clean).first().score == pytest.approx(0.5 / 9001) and clean.cutoffs == {}
+    scored = spark.range(9000).selectExpr("if(id < 8990, 'en', null) AS lang", "id / 9000 AS score", "int(id >= 5400 OR id = 9) AS toxic")
+    assert toxicity.calibrate(scored) == {"en": pytest.approx(0.6, abs=0.002)}
+
+
 def test_personal_data(spark):
     # made-up addresses and numbers
     texts = ["Mail a@b.c%x@d.e, 1.2.3.4.5 or 999.1.1.1", "+1 (806) 555-0902, 4111 1111 1111 1111 and 4111111111111112", "é😀 me@ex.com", "1" * 4000, None, ""]
