@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,7 @@ from supportlens.llm import (
     toxicity,
     vectors,
 )
+from supportlens.llm import words as W
 from supportlens.llm.queries import tokenizer_path
 from supportlens.workspace import materialize, scratch_path
 
@@ -192,6 +194,16 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
     assert ((out["score"] >= 0.7) == (out["toxic"] == 1)).mean() >= 0.93
 
 
+def test_words_of_many_texts_are_split_in_small_blocks(monkeypatch):
+    texts = pa.array([None, "", *(f"Some words, {i} " * 5000 for i in range(60))])
+    rows = pa.RecordBatch.from_arrays([texts, pa.array([i % 2 for i in range(len(texts))])], ["text", "toxic"])
+    whole, sizes, split = W.split(texts), [], W.split
+    monkeypatch.setattr(W, "split", lambda column: sizes.append(column.nbytes) or split(column))
+    ((found, toxic),) = toxicity._labeled(iter([rows]))
+    assert max(sizes) < 1.1 * W.BLOCK_BYTES and toxic.tolist() == rows.column("toxic").to_pylist()
+    assert all((getattr(found, k) == getattr(whole, k)).all() for k in ("hashes", "first", "stems"))
+
+
 def test_every_labeled_document_counts_for_toxicity(spark):
     # made-up documents: with one kind of label, all scores are its share of all of them
     docs = spark.range(9000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text", "'en' AS lang")
