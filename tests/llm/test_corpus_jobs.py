@@ -204,6 +204,13 @@ def test_words_of_many_texts_are_split_in_small_blocks(monkeypatch):
     assert all((getattr(found, k) == getattr(whole, k)).all() for k in ("hashes", "first", "stems"))
 
 
+def test_only_labeled_texts_are_moved_to_their_labels(spark):
+    docs = spark.range(20000).selectExpr("id AS doc_id", "'text' AS text")
+    some = spark.range(0, 20000, 10).selectExpr("int(id) AS doc_id")
+    kept = {r.doc_id for r in toxicity._perhaps_labeled(docs, some).collect()}
+    assert kept >= set(range(0, 20000, 10)) and len(kept) < 2100
+
+
 def test_every_labeled_document_counts_for_toxicity(spark):
     # made-up documents: with one kind of label, all scores are its share of all of them
     docs = spark.range(9000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text", "'en' AS lang")
