@@ -310,6 +310,15 @@ def test_language_model_learns_from_every_document(spark):
     assert model.learned == model.tokens == 5000 * 5
 
 
+def test_texts_are_split_into_words_once_for_all_passes(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('some words ', id % 7) AS text")
+    passes, learn = [], recurrent._learn
+    monkeypatch.setattr(recurrent, "_learn", lambda texts, model: passes.append(texts) or learn(texts, model))
+    model = recurrent.train(docs, materialize(recurrent.word_counts(docs)))
+    assert model.learned == 12000 and len(passes) == recurrent.EPOCHS
+    assert all(p.columns == ["symbols"] and p.inputFiles() for p in passes)
+
+
 def test_long_documents_are_learned_from_to_their_end():
     symbols = np.array([2, 3] * 2000 + [4, 5, 6] * 4000 + [recurrent.END])
     network = recurrent.Network(np.bincount(symbols, minlength=recurrent.VOCABULARY))
