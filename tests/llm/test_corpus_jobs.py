@@ -185,6 +185,21 @@ def test_pieces_join_up_to_whole_texts():
         assert words.encode(text).tolist() == codec.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_texts_are_encoded_together_and_words_once():
+    words = bpe.WordIds(bpe.read_tokenizer(tokenizer_path()), kept=0)
+    draw = random.Random(4)
+    parts = [" ", "\n", "\t", "a", "Bé", "1", "'s", ".", ",", "×", "\x00", "\x1c", "\u00a0", "\u3000", "—", "<|endoftext|>", "漢"]
+    texts = [None, "", *("".join(draw.choices(parts, k=12)) for _ in range(2000))]
+    ids, size = words.encode_all(pa.array(texts).slice(1))
+    want = [words.codec.encode(t, add_special_tokens=False).ids for t in texts[1:]]
+    assert size.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
+    asked = []
+    encode = words._encode_pieces
+    words._encode_pieces = lambda keys: asked.extend(keys) or encode(keys)
+    words.encode_all(pa.array(["two words, two words. two", " words two"]))
+    assert sorted(asked) == [b" two", b" words", b",", b".", b"two"]
+
+
 def test_toxicity_on_held_out_labels(spark, medium_dir):
     table = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
