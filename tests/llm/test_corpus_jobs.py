@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -200,6 +201,29 @@ def test_texts_are_encoded_together_and_words_once():
     assert sorted(asked) == [b" two", b" words", b",", b".", b"two"]
 
 
+def test_recoded_texts_and_ids(docs, rows):
+    codec = Tokenizer.from_file(tokenizer_path())
+    ids = [codec.encode(r[1] or "", add_special_tokens=False).ids for r in rows]
+    want = [(r[0], codec.decode(i, skip_special_tokens=False), *r[2:], len(i), i) for r, i in zip(rows, ids, strict=True)]
+    got = bpe.recode(docs, tokenizer_path())
+    assert got.columns == [*docs.columns, "n_tokens", "token_ids"]
+    assert sorted(str(tuple(r)) for r in got.collect()) == sorted(map(str, want))
+    pieces = pa.array([b"\xc3", b"a"])  # half a letter
+    assert bpe.spell(pieces, np.array([0, 1, 1], "<u4"), np.array([0, 2, 3, 3])).to_pylist() == ["\ufffda", "a", ""]
+
+
+def test_recoding_does_not_remember_the_words_it_meets():
+    # made-up words, each of which occurs once
+    texts = (" ".join(f"w{k}x{i}" for i in range(40_000)) for k in range(6))
+    batches = (pa.RecordBatch.from_arrays([pa.array([t])], ["text"]) for t in texts)
+    known, held = {b" common": b"\0\0\0\0"}, []
+    tracemalloc.start()
+    for _ in bpe._recoded(batches, [], bpe.read_tokenizer(tokenizer_path()), known):
+        held.append(tracemalloc.get_traced_memory()[0])
+    tracemalloc.stop()
+    assert len(known) == 1 and held[-1] - held[0] < 2 << 20
+
+
 def test_toxicity_on_held_out_labels(spark, medium_dir):
     table = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
